@@ -112,22 +112,38 @@ class ScopeData:
         return ScopeData(self.scope, self.rows, groups, factors(groups, self.scope))
 
 
-def movement_rows(
+def movement_joins(
     data: ScopeData,
     window: ReportWindow,
     match_asset_class: bool = False,
-    diff_in_capital: bool = False,
+    class_totals: bool = True,
+    prior_factors: bool = True,
 ) -> DataFrame:
-    """Joined movement rows before the final projection (keeps every prior column)."""
+    """Current groups with their same-day factor and the chosen prior-day matches.
+
+    Each current group (business_date on or after the window start) gets one
+    row per combination of a prior group of the same counterparty, a prior
+    class total of its class and a prior day's factor; an empty list
+    contributes one row of nulls. The prior lists are independent, so a Monday
+    fed by a Friday and a Sunday pairs every prior group with both factors.
+    """
     current = J.with_factor(from_day(data.groups, window.start), data.day_factors)
-    prior = J.prior_counterparty_side(data.groups, window.prior_start)
-    class_side = J.prior_class_side(data.groups, window.prior_start)
-    factor_side = J.prior_factor_side(data.day_factors, window.prior_start)
+    rows = J.with_prior_counterparty(current, J.prior_counterparty_side(data.groups, window.prior_start), match_asset_class)
+    if class_totals:
+        rows = J.with_prior_class_total(rows, J.prior_class_side(data.groups, window.prior_start))
+    if prior_factors:
+        rows = J.with_prior_factor(rows, J.prior_factor_side(data.day_factors, window.prior_start))
+    return rows
 
-    rows = J.with_prior_counterparty(current, prior, match_asset_class)
-    rows = J.with_prior_class_total(rows, class_side)
-    rows = J.with_prior_factor(rows, factor_side)
 
+def movement_rows(
+    data: ScopeData,
+    window: ReportWindow,
+    match_asset_class: bool = False,
+    diff_in_capital: bool = False,
+) -> DataFrame:
+    """Joined movement rows with every measure, before the final projection."""
+    rows = movement_joins(data, window, match_asset_class)
     adj = M.adjusted_rwa("rwa", "cva_rwa", "div_factor")
     prev_adj = M.adjusted_rwa("prev_rwa", "prev_cva_rwa", "prev_div_factor")
     diff = M.guarded_change(adj, prev_adj)
