@@ -29,17 +29,31 @@ CSV_OPTIONS = {
 }
 
 
-def write_dataset(df: DataFrame, path: str, partition_by: str | None = "business_date") -> None:
-    """Replace the dataset at ``path`` with ``df``.
-
-    Rows are hash-partitioned by the partition column first, so each task
-    writes one file per business date instead of every task writing a file
-    for every date.
+def write_dataset(
+    df: DataFrame,
+    path: str,
+    partition_by: str | None = "business_date",
+    files_per_partition: int = 8,
+    dynamic: bool = False,
+) -> None:
+    """Write ``df`` to ``path``, by default replacing the whole dataset.
+
+    Rows are spread over ``files_per_partition`` hash buckets of each
+    partition value (a deterministic hash of the whole row), so each task
+    writes a few files of a few dates instead of every task writing a file for
+    every date, and one large date still spreads over several tasks. With
+    ``dynamic`` only the partition values present in ``df`` are replaced and
+    every other one is left as it is.
     """
-    writer_df = df.repartition(partition_by) if partition_by else df
+    writer_df = df
+    if partition_by:
+        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
+        writer_df = df.repartition(F.col(partition_by), bucket)
     writer = writer_df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
+        if dynamic:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
 
 
