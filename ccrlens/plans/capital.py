@@ -168,11 +168,12 @@ def capital_diff(spark: SparkSession, folder: str) -> DataFrame:
 def movement_report(
     ctx: ReportContext, scope: str, window: ReportWindow, match_asset_class: bool = False, diff_in_capital: bool = False
 ) -> DataFrame:
-    return reports.capital_movement(ctx.movement_data(scope, window), window, match_asset_class, diff_in_capital)
+    data = ctx.movement_data(scope, window).checkpointed()
+    return reports.capital_movement(data, window, match_asset_class, diff_in_capital)
 
 
 def history_report(ctx: ReportContext, scope: str, window: ReportWindow) -> DataFrame:
-    return reports.capital_history(ctx.scope_data(scope, window.history_start), window)
+    return reports.capital_history(ctx.scope_data(scope, window.history_start).checkpointed(), window)
 
 
 def otc_capital_movement(spark: SparkSession, folder: str) -> DataFrame:

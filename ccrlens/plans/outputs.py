@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -249,7 +250,7 @@ def output_path(out_folder: str, name: str) -> str:
 def written_outputs(spark: SparkSession, out_folder: str) -> DataFrame:
     """One row per output the run has finished, from its manifest."""
     try:
-        manifest = spark.read.schema(MANIFEST_SCHEMA).json(output_path(out_folder, MANIFEST))
+        manifest = spark.read.schema(MANIFEST_SCHEMA).json(output_path(out_folder, MANIFEST) + "/*")
     except AnalysisException:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
     return manifest.dropDuplicates(["output_name"])
@@ -269,9 +270,13 @@ def write_output(spark: SparkSession, reports_: DailyReports, out_folder: str, n
 
 
 def record_output(spark: SparkSession, out_folder: str, name: str, rows: int) -> None:
-    """Append one finished output to the manifest; written only after the output itself is committed."""
+    """Record one finished output in the manifest; written only after the output itself is committed.
+
+    Each output's entry is a folder of its own, so outputs finishing at the
+    same time never commit into one folder.
+    """
     entry = spark.createDataFrame([(name, rows)], MANIFEST_SCHEMA)
-    entry.coalesce(1).write.mode("append").json(output_path(out_folder, MANIFEST))
+    entry.coalesce(1).write.mode("overwrite").json(output_path(output_path(out_folder, MANIFEST), name))
 
 
 def run_daily(
@@ -280,23 +285,31 @@ def run_daily(
     out_folder: str,
     window_name: str = STANDARD,
     only: Sequence[str] | None = None,
+    parallel: int = 4,
 ) -> DataFrame:
     """Run the daily validation report into ``out_folder``; rerunnable after a stop.
 
     Outputs listed in the run's manifest were committed by an earlier attempt
     over the same inputs and are kept; every other output is written again in
     overwrite mode, which clears whatever an interrupted write left behind.
-    ``only`` limits this attempt to some outputs. Returns the manifest: one row
-    per finished output with the number of rows stored.
+    ``only`` limits this attempt to some outputs. Up to ``parallel`` outputs are
+    written at once: they are independent jobs over the same persisted reports,
+    and running them side by side keeps the executors busy. Returns the
+    manifest: one row per finished output with the number of rows stored.
     """
     names = [n for n in DAILY_OUTPUTS if only is None or n in only]
     done = {r["output_name"] for r in written_outputs(spark, out_folder).collect()}
     todo = [n for n in names if n not in done]
     if todo:
         daily = DailyReports.build(ReportContext.open(spark, folder), window_name)
+
+        def finish(name: str) -> None:
+            record_output(spark, out_folder, name, write_output(spark, daily, out_folder, name))
+
         try:
-            for name in todo:
-                record_output(spark, out_folder, name, write_output(spark, daily, out_folder, name))
+            with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+                for job in [pool.submit(finish, name) for name in todo]:
+                    job.result()
         finally:
             daily.release()
     return written_outputs(spark, out_folder)

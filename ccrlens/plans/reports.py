@@ -29,6 +29,7 @@ from ccrlens.functions import measures as M
 from ccrlens.operators import joins as J
 from ccrlens.operators.filters import counterparty_not_in, scoped, since
 from ccrlens.operators.rollups import GROUP_KEYS, counterparty_rollup, factors, from_day
+from ccrlens.sources.workspace import ensure_checkpoint_dir
 
 MOVEMENT_COLUMNS = (
     "business_date",
@@ -112,6 +113,21 @@ class ScopeData:
         return ScopeData(self.scope, self.rows, groups, factors(groups, self.scope))
 
 
+    def checkpointed(self) -> "ScopeData":
+        """The same data with the group rollup computed once and stored.
+
+        A report that reads the rollup in several branches (current groups,
+        prior groups, class totals, two sets of factors) would otherwise scan
+        and aggregate the raw rows once per branch, because each branch prunes
+        other columns and no exchange can be shared. The rollup is far smaller
+        than the rows; it is written to the shared checkpoint folder, which also
+        cuts the lineage, so a lost executor never rescans the raw rows.
+        """
+        ensure_checkpoint_dir(self.groups.sparkSession)
+        groups = self.groups.checkpoint(eager=True)
+        return ScopeData(self.scope, self.rows, groups, factors(groups, self.scope))
+
+
 def movement_joins(
     data: ScopeData,
     window: ReportWindow,

@@ -15,13 +15,24 @@ from pyspark.sql import SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; an error when the session names none."""
+    """The cluster's shared checkpoint folder.
+
+    When the session names none, a folder under the SQL warehouse location is
+    used instead: like the checkpoint folder, the warehouse is shared storage
+    every executor reaches.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
     if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ccrlens_checkpoints"
     return folder.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Give ``DataFrame.checkpoint`` the shared folder when the session set no checkpoint folder."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared folder for one run of a job."""
     return f"{shared_folder(spark)}/ccrlens/{label}-{uuid.uuid4().hex}"
