@@ -49,8 +49,11 @@ def land_exposures(exposures: DataFrame, table_path: str, whole_table: bool = Tr
 
     A whole-table load replaces the table; otherwise only the business dates
     present in ``exposures`` are replaced and every other date stays as it is.
+    Raw rows are written without a shuffle, so one heavy date is spread over
+    every task that reads it.
     """
-    write_dataset(exposures.select(*LANDED_SCHEMA.fieldNames()), table_path, "business_date", dynamic=not whole_table)
+    rows = exposures.select(*LANDED_SCHEMA.fieldNames())
+    write_dataset(rows, table_path, "business_date", files_per_partition=None, dynamic=not whole_table)
 
 
 def read_landed(spark: SparkSession, table_path: str) -> DataFrame:

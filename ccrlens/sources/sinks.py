@@ -33,23 +33,28 @@ def write_dataset(
     df: DataFrame,
     path: str,
     partition_by: str | None = "business_date",
-    files_per_partition: int = 8,
+    files_per_partition: int | None = 8,
     dynamic: bool = False,
+    max_rows_per_file: int = 5_000_000,
 ) -> None:
     """Write ``df`` to ``path``, by default replacing the whole dataset.
 
-    Rows are spread over ``files_per_partition`` hash buckets of each
-    partition value (a deterministic hash of the whole row), so each task
-    writes a few files of a few dates instead of every task writing a file for
-    every date, and one large date still spreads over several tasks. With
-    ``dynamic`` only the partition values present in ``df`` are replaced and
-    every other one is left as it is.
+    With ``files_per_partition``, rows are first spread over that many hash
+    buckets of each partition value (a deterministic hash of the whole row), so
+    each task writes a few files of a few dates; this suits report outputs,
+    whose rows per date are bounded by groups, not by input rows. With None the
+    rows are written where they are: each task writes its own rows of every
+    date it holds (sorted locally, spilling if needed), so a date holding a
+    large share of raw rows is written by all the tasks that hold it, never by
+    one. ``max_rows_per_file`` caps file size either way. With ``dynamic``
+    only the partition values present in ``df`` are replaced and every other
+    one is left as it is.
     """
     writer_df = df
-    if partition_by:
+    if partition_by and files_per_partition:
         bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
         writer_df = df.repartition(F.col(partition_by), bucket)
-    writer = writer_df.write.mode("overwrite")
+    writer = writer_df.write.mode("overwrite").option("maxRecordsPerFile", max_rows_per_file)
     if partition_by:
         writer = writer.partitionBy(partition_by)
         if dynamic:
