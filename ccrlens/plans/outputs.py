@@ -138,9 +138,13 @@ def delivery_cutoffs(rows: DataFrame, fractions: Sequence[float]) -> list[dt.dat
 
 
 def restate_history(
-    spark: SparkSession, folder: str, store: str, fractions: Sequence[float] = (0.5, 0.625, 0.75, 0.875)
+    spark: SparkSession,
+    folder: str,
+    store: str,
+    fractions: Sequence[float] = (0.5, 0.625, 0.75, 0.875),
+    scope: str = OTC,
 ) -> DataFrame:
-    """Keep a stored OTC history current while the exposure table is delivered in parts.
+    """Keep a stored capital history of one scope current while the exposure table is delivered in parts.
 
     The store starts as the history over the rows delivered up to the first
     cut-off; each later delivery (the rows between two cut-offs, then the rest)
@@ -150,7 +154,7 @@ def restate_history(
     rows = ctx.exposures()
     cutoffs = delivery_cutoffs(rows, fractions)
     first = cutoffs[0] if cutoffs else None
-    write_dataset(history_of(delivered_by(rows, first), ctx), store, "business_date")
+    write_dataset(history_of(delivered_by(rows, first), ctx, scope), store, "business_date")
     bounds = cutoffs[1:] + [None]
     previous = first
     for cutoff in bounds:
@@ -160,7 +164,7 @@ def restate_history(
         delivery = rows.where(F.col("loaded_at") > F.lit(previous))
         if cutoff is not None:
             delivery = delivery.where(F.col("loaded_at") <= F.lit(cutoff))
-        merge_delivery(ctx, store, delivered, delivery)
+        merge_delivery(ctx, store, delivered, delivery, scope)
         previous = cutoff
     return read_dataset(spark, store, HISTORY_SCHEMA)
 
@@ -169,6 +173,11 @@ def history_restatement_merge(spark: SparkSession, folder: str) -> DataFrame:
     return restate_history(spark, folder, run_folder(spark, "otc-history-store"))
 
 
+def cds_history_restatement_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The CDS capital history kept current as late rows arrive, restating only the dates they touch."""
+    return restate_history(spark, folder, run_folder(spark, "cds-history-store"), scope=CDS)
+
+
 # ---------------------------------------------------------------- daily run
 
 EXPORT_NAME = "movement_csv_export"

@@ -60,6 +60,12 @@ def test_restated_history_equals_full_recompute(spark, folder):
     assert_same_bag(merged.collect(), full.collect(), "history")
 
 
+def test_restated_cds_history_equals_full_recompute(spark, odd):
+    merged = outputs.cds_history_restatement_merge(spark, odd)
+    full = capital.cds_capital_history(spark, odd)
+    assert_same_bag(merged.collect(), full.collect(), "cds history")
+
+
 def test_daily_run_counts_match_each_output(spark, odd):
     counts = {r["output_name"]: r["rows"] for r in outputs.daily_validation_run(spark, odd).collect()}
     assert set(counts) == set(outputs.DAILY_OUTPUTS)
