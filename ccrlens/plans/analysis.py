@@ -10,6 +10,9 @@ anything keyed by counterparty stays distributed.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -247,6 +250,31 @@ def pivot_by_class(rows: DataFrame, keys: tuple[str, ...], measure: str, classes
     return rows.groupBy(*keys).agg(*cells, F.sum(measure).alias("total"))
 
 
+def pivot_by_date(
+    extract: DataFrame, rows: Sequence[str], dates: Sequence[dt.date], measure: str | None = None
+) -> DataFrame:
+    """Cross-tab a summed measure against business date, one column per given date.
+
+    With no measure the cells count rows. Columns are named yyyy-MM-dd. The
+    dates are given, so the pivot needs no extra job to discover them, and rows
+    dated outside the list are left out.
+    """
+    cell = F.count(F.lit(1)) if measure is None else F.sum(measure)
+    return extract.groupBy(*rows).pivot("business_date", list(dates)).agg(cell)
+
+
+def days_of(df: DataFrame) -> list[dt.date]:
+    """The distinct business dates of ``df`` in order: one value per day, so small."""
+    days = df.select("business_date").where(F.col("business_date").isNotNull()).distinct()
+    return [r[0] for r in days.orderBy("business_date").collect()]
+
+
+def pivot_capital_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """OTC history capital per counterparty and asset class, one column per business day."""
+    history = capital.extract_otc_history(spark, folder)
+    return pivot_by_date(history, ("counterparty", "asset_class"), days_of(history), "capital")
+
+
 def pivot_capital_by_class(spark: SparkSession, folder: str) -> DataFrame:
     return pivot_by_class(capital.extract_otc_history(spark, folder), ("business_date", "counterparty"), "capital")
 
