@@ -123,6 +123,26 @@ def capital_history(spark: SparkSession, folders: StreamFolders, scope: Scope, w
     return reports.capital_history(data, window)
 
 
+# ---------------------------------------------------------------- capital movement
+
+
+def update_movement(stream: DataFrame, scope: Scope, window: ReportWindow, folders: StreamFolders) -> None:
+    """Maintain the group totals that the movement report is computed from, from the earliest date it reads."""
+    _upsert(counterparty_rollup(scoped(since(stream, window.earliest), scope)), folders)
+
+
+def capital_movement(spark: SparkSession, folders: StreamFolders, scope: Scope, window: ReportWindow) -> DataFrame:
+    """The movement report over the maintained totals.
+
+    A late row changes its own group and its day's factor, so it moves every
+    row of its day and, as prior values, every row of the business day after.
+    Computing the report from the current totals at read time restates both.
+    """
+    groups = latest(spark, folders.store, GROUP_KEYS)
+    data = ScopeData(scope, groups, groups, factors(groups, scope))
+    return reports.capital_movement(data, window)
+
+
 # ---------------------------------------------------------------- transaction detail
 
 
