@@ -77,6 +77,30 @@ def snapshot_landing_write(spark: SparkSession, folder: str) -> DataFrame:
     return read_landed(spark, table)
 
 
+def reload_batch_dates(exposures: DataFrame, table_path: str, batch_id: int) -> None:
+    """Reload the business dates that one delivery batch touches, from all rows of those dates.
+
+    A redelivered or corrected batch changes only its own dates; each of them
+    is replaced whole (a date holds rows of many batches), and every other
+    stored date is left as it is. The touched dates are one row per calendar
+    day, so they are broadcast to the semi join.
+    """
+    touched = exposures.where(F.col("batch_id") == F.lit(batch_id)).select("business_date").distinct()
+    land_exposures(exposures.join(F.broadcast(touched), "business_date", "left_semi"), table_path, whole_table=False)
+
+
+def landing_reload_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every exposure row, then reload the dates of the last-delivered batch on their own."""
+    ctx = ReportContext.open(spark, folder)
+    table = run_folder(spark, "exposure-landing-batch")
+    rows = ctx.exposures()
+    land_exposures(rows, table)
+    last = rows.where(F.col("loaded_at").isNotNull()).agg(F.max_by("batch_id", "loaded_at")).first()[0]
+    if last is not None:
+        reload_batch_dates(rows, table, last)
+    return read_landed(spark, table)
+
+
 # ---------------------------------------------------------------- spreadsheet export
 
 

@@ -38,6 +38,23 @@ def test_reloading_some_dates_replaces_only_them(spark, odd):
     assert_same_bag(outputs.read_landed(spark, table).collect(), rows.collect(), "reload")
 
 
+def test_batch_reload_keeps_every_row(spark, odd):
+    landed = outputs.landing_reload_by_batch(spark, odd)
+    assert_same_bag(landed.collect(), selection.load_exposure_snapshots(spark, odd).collect(), "batch reload")
+
+
+def test_batch_reload_rewrites_only_its_dates(spark, odd):
+    ctx = ReportContext.open(spark, odd)
+    rows = ctx.exposures()
+    table = run_folder(spark, "batch-reload-test")
+    outputs.land_exposures(rows, table)
+    batch = rows.where("batch_id is not null").agg({"batch_id": "min"}).first()[0]
+    touched = {r[0] for r in rows.where(rows.batch_id == batch).select("business_date").distinct().collect()}
+    # Reload from a copy whose other dates are emptied: those dates must stay as first stored.
+    outputs.reload_batch_dates(rows.where(rows.business_date.isin(list(touched))), table, batch)
+    assert_same_bag(outputs.read_landed(spark, table).collect(), rows.collect(), "batch dates")
+
+
 def test_csv_export_round_trips(spark, odd):
     back = outputs.movement_csv_export(spark, odd)
     report = capital.otc_capital_movement(spark, odd)
