@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ccrlens.functions.dates import utc_midnight
+from ccrlens.operators.filters import since
 from ccrlens.plans import capital, reports
 from ccrlens.plans.context import CDS, OTC, STANDARD, ReportContext
 from ccrlens.plans.reports import ScopeData
@@ -144,11 +146,20 @@ def merge_delivery(ctx: ReportContext, store: str, delivered: DataFrame, deliver
     Each such date is recomputed from every row delivered so far (a date's
     factor depends on all of that date's rows, so every group of the date can
     move) and replaces the stored date whole; other dates are not rewritten.
-    The touched dates are one row per calendar day, so they are broadcast to
-    the semi join.
+    The touched dates are one value per calendar day, so they are brought to
+    the driver and turned into a snapshot-time range that reaches the scan,
+    which then reads only the row groups of those days.
     """
-    touched = delivery.where(F.col("business_date") >= F.lit(ctx.window().history_start)).select("business_date").distinct()
-    rows = delivered.join(F.broadcast(touched), "business_date", "left_semi")
+    start = ctx.window().history_start
+    touched = delivery.where(F.col("business_date") >= F.lit(start)).select("business_date").distinct()
+    days = sorted(r[0] for r in touched.collect() if r[0] is not None)
+    if not days:
+        return
+    rows = (
+        since(delivered, days[0])
+        .where(F.col("snapshot_date") < utc_midnight(days[-1] + dt.timedelta(days=1)))
+        .where(F.col("business_date").isin(days))
+    )
     write_dataset(history_of(rows, ctx, scope), store, "business_date", dynamic=True)
 
 
