@@ -30,7 +30,7 @@ from ccrlens.plans import reports
 from ccrlens.plans.reports import DETAIL_COLUMNS, ScopeData, dbl
 from ccrlens.sources.snapshots import EXPOSURE_SCHEMA, TRADE_SCHEMA, with_business_date
 from ccrlens.sources.workspace import run_folder
-from ccrlens.streaming.store import latest, run_available, version_writer, versions
+from ccrlens.streaming.store import batch_path, latest, run_available, version_writer, versions
 
 
 @dataclass(frozen=True)
@@ -228,25 +228,43 @@ def _out_of_order_in_batch(batch: DataFrame, newest_before: object) -> DataFrame
     )
 
 
+def _newest_before(spark: SparkSession, store: str, batch_id: int) -> object:
+    """The newest date of all batches before ``batch_id``.
+
+    Every batch stores the running newest date, so the previous batch's folder
+    is enough; if it is missing, every earlier batch is read instead.
+    """
+    if batch_id == 0:
+        return None
+    try:
+        previous = spark.read.parquet(batch_path(store, batch_id - 1))
+        return previous.agg(F.max("newest_date")).first()[0]
+    except AnalysisException:
+        pass
+    try:
+        earlier = versions(spark, store).where(F.col("batch_id") < batch_id)
+        return earlier.agg(F.max("newest_date")).first()[0]
+    except AnalysisException:
+        return None
+
+
 def out_of_order_writer(store: str):
     """A ``foreachBatch`` function counting one delivery's out-of-order rows.
 
     Deliveries arrive in load order, so the newest date of all earlier batches
     bounds the dates loaded before this one. Each batch stores its counts and
-    its own newest date in its own folder; a replayed batch replaces its folder.
+    the newest date seen up to and including it in its own folder; a replayed
+    batch replaces its folder.
     """
     writer = version_writer(store)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        try:
-            earlier = versions(spark, store).where(F.col("batch_id") < batch_id)
-            newest_before = earlier.agg(F.max("newest_date")).first()[0]
-        except AnalysisException:
-            newest_before = None
+        newest_before = _newest_before(spark, store, batch_id)
         kept = batch.persist()
         try:
-            newest = kept.where(F.col("loaded_at").isNotNull()).agg(F.max("business_date")).first()[0]
+            own = kept.where(F.col("loaded_at").isNotNull()).agg(F.max("business_date")).first()[0]
+            newest = max((d for d in (newest_before, own) if d is not None), default=None)
             marker = spark.createDataFrame(
                 [(None, 0, None, newest)], "business_date date, rows bigint, max_lag_days int, newest_date date"
             )
