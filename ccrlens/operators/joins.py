@@ -8,9 +8,10 @@ Sunday both feed Monday and a day after a holiday finds nothing.
 Physical plan at scale: the counterparty join shuffles both sides on
 (business_date, counterparty), but both sides are already aggregated to at most
 one row per entity and asset class, so the dealer that holds a tenth of the raw
-rows contributes a handful of rows per day. The day-keyed sides (factors, one
-row per business day) and the class totals (one row per business day and asset
-class code) are bounded by the calendar, not by the data, and are broadcast.
+rows contributes a handful of rows per day. The day-keyed factor sides (one
+row per business day) are bounded by the calendar, not by the data, and are
+broadcast. The class totals (one row per business day and asset class code)
+are left to adaptive execution, which broadcasts them after measuring them.
 """
 
 from __future__ import annotations
@@ -71,9 +72,15 @@ def with_prior_counterparty(current: DataFrame, prior: DataFrame, match_asset_cl
 
 
 def with_prior_class_total(df: DataFrame, class_side: DataFrame) -> DataFrame:
-    """Attach the class's EAD total of each prior day (a null class never matches)."""
+    """Attach the class's EAD total of each prior day (a null class never matches).
+
+    The side has one row per day and asset class, but nothing bounds how many
+    distinct class codes the data holds, so no broadcast is forced: adaptive
+    execution broadcasts it when its measured size is under the threshold and
+    keeps a sort-merge join (with skew splitting) otherwise.
+    """
     cond = (df["business_date"] == class_side["business_date"]) & (df["asset_class"] == class_side["asset_class"])
-    joined = df.join(F.broadcast(class_side), cond, "left")
+    joined = df.join(class_side, cond, "left")
     return joined.select(df["*"], class_side["class_prior_date"], class_side["prev_class_ead"])
 
 
