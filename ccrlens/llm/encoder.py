@@ -31,6 +31,9 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.keep_ids = keep_ids
+        # How the vocabulary writes the space before a word, and whether it knows small letters only.
+        self.space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
+        self.fold = self.tokenizer.normalizer is not None and self.tokenizer.normalizer.normalize_str("A") == "a"
         self._forget()
 
     def _forget(self) -> None:
@@ -40,10 +43,27 @@ class PieceEncoder:
         self.ids = np.zeros(4096 if self.keep_ids else 0, np.uint32)
         self.used = 0
 
+    def _encoded(self, new: list[str]) -> list[list[int]]:
+        """Ids of each piece. A word of plain letters goes straight to the merging model, which takes half the time."""
+        found: list[list[int]] = [[]] * len(new)
+        model, space, fold = self.tokenizer.model, self.space, self.fold
+        rest = []
+        for k, piece in enumerate(new):
+            word = piece[1:] if piece[0] == " " else piece
+            if word.isascii() and word.isalpha():
+                word = word.lower() if fold else word
+                found[k] = [t.id for t in model.tokenize(space + word if piece[0] == " " else word)]
+            else:
+                rest.append(k)
+        encoded = self.tokenizer.encode_batch_fast([new[k] for k in rest], add_special_tokens=False)
+        for k, e in zip(rest, encoded, strict=True):
+            found[k] = e.ids
+        return found
+
     def _learn(self, new: list[str]) -> None:
         for k in range(0, len(new), ENCODED_AT_ONCE):
             part = new[k : k + ENCODED_AT_ONCE]
-            encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            encoded = self._encoded(part)
             lengths = np.fromiter(map(len, encoded), np.int64, len(part))
             first = len(self.known)
             self.known.update(zip(part, range(first, first + len(part)), strict=True))
@@ -54,7 +74,7 @@ class PieceEncoder:
                 self.starts[first : first + len(part)] = self.used + np.cumsum(lengths) - lengths
                 total = int(lengths.sum())
                 self.ids = _room(self.ids, self.used + total)
-                self.ids[self.used : self.used + total] = np.fromiter(chain.from_iterable([e.ids for e in encoded]), np.uint32, total)
+                self.ids[self.used : self.used + total] = np.fromiter(chain.from_iterable(encoded), np.uint32, total)
                 self.used += total
 
     def _slots(self, found: pa.Array) -> np.ndarray:
