@@ -189,6 +189,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", "content").join(classes, "content", "left").select("doc_id", "class_id")
 
 
+def drop_near_copies(docs: DataFrame) -> DataFrame:
+    """``docs``, all its columns kept, with only the smallest doc_id of each class; rows without doc_id stay."""
+    copies = near_duplicates(docs).where("doc_id <> class_id").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+
+
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near copies of every document."""
     return near_duplicates(table(spark, folder, "documents"))

@@ -128,6 +128,19 @@ def divergence(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return (left + right) / 2
 
 
+def _verdicts(found: dict[str, np.ndarray], lang: pd.Series, known: dict[str, tuple[np.ndarray, np.ndarray]]) -> dict[str, np.ndarray]:
+    """Divergences from the closest reference and the decision on each text of a profile."""
+    failed = (found["n_words"] < 50) | (100 * found["n_repeat_words"] > 50 * found["n_words"])
+    judged = (lang.isna() | lang.isin(list(COMMON_WORDS))).to_numpy(bool)
+    apart = []
+    for k, column in enumerate(("characters", "common")):
+        counts = found[column].astype(float)
+        closest = np.min([divergence(counts, r[k]) for r in known.values()], axis=0) if known else np.zeros(len(counts))
+        apart.append(np.where(judged & (counts.sum(1) >= (LEAST_CHARACTERS, LEAST_WORDS)[k]), closest, 0.0))
+    kept = ~failed & (apart[0] <= CHARACTER_LIMIT) & (apart[1] <= WORD_LIMIT)
+    return {"characters_divergence": apart[0], "common_divergence": apart[1], "base_failed": failed, "kept": kept}
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """The counts of each row of ``docs``, its divergences from language references, and whether it is kept.
 
@@ -146,19 +159,31 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for x in frames:
-            judged = (x.lang.isna() | x.lang.isin(list(COMMON_WORDS))).to_numpy() & bool(known)
-            for k, column in enumerate(("characters", "common")):
-                counts = np.stack(x.pop(column)).astype(float) if len(x) else np.zeros((0, 1))
-                apart = np.min([divergence(counts, r[k]) for r in known.values()], axis=0) if known and len(x) else 0.0
-                x[f"{column}_divergence"] = np.where(judged & (counts.sum(1) >= (LEAST_CHARACTERS, LEAST_WORDS)[k]), apart, 0.0)
-            yield x
-
-    kept = [f for f in profiles.schema if f.name not in ("characters", "common")]
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kept)
-    measured = profiles.mapInPandas(measure, f"{schema}, characters_divergence double, common_divergence double")
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    prose = (F.col("characters_divergence") <= CHARACTER_LIMIT) & (F.col("common_divergence") <= WORD_LIMIT)
-    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & prose)
+            if len(x):
+                found = {c: np.stack(x.pop(c)) if c in ("characters", "common") else x[c].to_numpy() for c in [*x.columns[2:]]}
+                yield x.assign(**_verdicts(found, x["lang"], known))
+
+    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in profiles.schema if f.name not in ("characters", "common"))
+    schema = f"{kept}, characters_divergence double, common_divergence double, base_failed boolean, kept boolean"
+    return profiles.mapInPandas(measure, schema)
+
+
+def drop_low_quality(docs: DataFrame) -> DataFrame:
+    """``docs``, all its columns kept, without the rows that ``judge_quality`` rejects.
+
+    The texts are measured once for the references and again to sift them, which
+    costs less than moving them to meet their verdicts.
+    """
+    known = references(profile(docs))
+    text, lang = docs.columns.index("text"), docs.columns.index("lang")
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, text):
+                found = _profiles(*flat(part.column(text)))
+                yield part.filter(pa.array(_verdicts(found, part.column(lang).to_pandas(), known)["kept"]))
+
+    return docs.mapInArrow(sift, docs.schema)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
