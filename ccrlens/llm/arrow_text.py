@@ -14,6 +14,8 @@ import pyarrow as pa
 
 #: Bytes of text handled at once.
 BLOCK_BYTES = 2 << 20
+#: Rows handled at once.
+BLOCK_ROWS = 2000
 
 
 def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -25,13 +27,14 @@ def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batch: pa.RecordBatch, column: int, most: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Row slices of a batch with about ``most`` bytes of text each, and one row at least."""
+    """Row slices of a batch with about ``most`` bytes of text each, and from one to BLOCK_ROWS rows."""
     if not len(batch):
         return
     _, offsets = flat(batch.column(column))
     start = 0
     while start < len(batch):
         stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + most, "right")) - 1)
+        stop = min(stop, start + BLOCK_ROWS)
         yield batch.slice(start, stop - start)
         start = stop
 
