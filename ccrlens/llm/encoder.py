@@ -6,6 +6,7 @@ Most pieces of a corpus repeat, so a worker keeps the ids of those it has met.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -15,9 +16,13 @@ import pyarrow as pa
 from .arrow_text import flat, pieces
 
 #: Pieces whose ids a worker keeps; beyond it the worker starts over, which costs time only.
-KEPT_PIECES = 700_000
+KEPT_PIECES = 1_500_000
 #: Pieces sent to the tokenizer at once.
 ENCODED_AT_ONCE = 10_000
+#: Bytes of text whose distinct pieces are looked up at once.
+TEXT_BYTES = 4 << 20
+
+_SMALL = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
 class PieceEncoder:
@@ -50,8 +55,7 @@ class PieceEncoder:
         rest = []
         for k, piece in enumerate(new):
             word = piece[1:] if piece[0] == " " else piece
-            if word.isascii() and word.isalpha():
-                word = word.lower() if fold else word
+            if word.isascii() and word.isalpha() and (not fold or word.islower()):
                 found[k] = [t.id for t in model.tokenize(space + word if piece[0] == " " else word)]
             else:
                 rest.append(k)
@@ -86,20 +90,26 @@ class PieceEncoder:
         slots = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
         return slots[coded.indices.to_numpy()]
 
+    def _pieces(self, texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        """The pieces of all texts, in small letters if the vocabulary has no others and no special string could be meant."""
+        data, offsets = flat(texts)
+        data, offsets = data[offsets[0] : offsets[-1]], offsets - offsets[0]
+        if self.fold and not ((data[:-1] == ord("<")) & (data[1:] == ord("|"))).any():
+            data = _SMALL[data]
+        return pieces(data, offsets, TEXT_BYTES)
+
     def counts(self, texts: pa.Array) -> np.ndarray:
         """Tokens of each text."""
-        data, offsets = flat(texts)
         total = np.zeros(len(texts), np.int64)
-        for found, rows in pieces(data, offsets):
+        for found, rows in self._pieces(texts):
             slots = self._slots(found)
             total += np.bincount(rows, self.lengths[slots], len(texts)).astype(np.int64)
         return total
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one run, and the tokens of each text."""
-        data, offsets = flat(texts)
         total, runs = np.zeros(len(texts), np.int64), [np.zeros(0, np.uint32)]
-        for found, rows in pieces(data, offsets):
+        for found, rows in self._pieces(texts):
             slots = self._slots(found)
             lengths = self.lengths[slots]
             total += np.bincount(rows, lengths, len(texts)).astype(np.int64)

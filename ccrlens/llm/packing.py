@@ -9,9 +9,11 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from .arrow_text import slices
-from .encoder import encoder
+from .encoder import TEXT_BYTES, encoder
 from .tables import sql_type, stored, table, vocabulary
 from .words import mixed
 
@@ -35,7 +37,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
             raise ValueError(f"{tokenizer} has {size} ids; packing handles up to {1 << 16}")
         orders = [(mixed(np.arange(1 << 16, dtype=np.uint64) + np.uint64(k << 20)) >> np.uint64(33)).astype(np.int64) for k in (1, 2)]
         for batch in batches:
-            for part in slices(batch, 1):
+            for part in slices(batch, 1, TEXT_BYTES):
                 ids, counts = known.encode(part.column(1))
                 ids = np.insert(ids, np.cumsum(counts), end).astype(np.uint16)
                 ends = np.cumsum(counts + 1)
@@ -48,21 +50,43 @@ def encode_documents(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(encode, schema)
 
 
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[object], list[np.ndarray]]]:
+    """(doc_ids, ids of each document) of as many documents at a time as share an index."""
+    owners, documents, tokens = [], [], 0
+    for batch in batches:
+        for owner, ids in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            owners.append(owner)
+            documents.append(np.frombuffer(ids.as_buffer(), np.uint16))
+            tokens += len(documents[-1])
+            if tokens >= INDEX_TOKENS or len(documents) == INDEX_DOCUMENTS:
+                yield owners, documents
+                owners, documents, tokens = [], [], 0
+    if documents:
+        yield owners, documents
+
+
+def term_counts(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(document, term, occurrences) of every distinct id of each document, in order."""
+    both = np.repeat(np.arange(len(documents), dtype=np.uint32) << 16, [len(x) for x in documents])
+    both |= np.concatenate(documents)
+    both.sort()
+    first = np.flatnonzero(np.append(True, both[1:] != both[:-1]))
+    return (both[first] >> 16).astype(np.int64), both[first] & 0xFFFF, np.diff(first, append=len(both))
+
+
 def term_statistics(encoded: DataFrame) -> tuple[np.ndarray, float]:
     """BM25's weight of every id and the mean length, over all documents. The size of the vocabulary bounds both."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, documents, tokens = np.zeros(1 << 16, np.int64), 0, 0
-        for batch in batches:
-            for ids in batch.column(0):
-                own = np.frombuffer(ids.as_buffer(), np.uint16)
-                held[np.unique(own)] += 1
-                documents, tokens = documents + 1, tokens + len(own)
+        for _, group in _groups(batches):
+            held += np.bincount(term_counts(group)[1], minlength=1 << 16)
+            documents, tokens = documents + len(group), tokens + sum(map(len, group))
         terms = np.flatnonzero(held)
         terms, held = np.append(terms, [-1, -2]), np.append(held[terms], [documents, tokens])
         yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(held)], ["term", "held"])
 
-    rows = encoded.select("ids").mapInArrow(count, "term long, held long").groupBy("term").agg(F.sum("held")).collect()
+    rows = encoded.select("doc_id", "ids").mapInArrow(count, "term long, held long").groupBy("term").agg(F.sum("held")).collect()
     found = dict(map(tuple, rows))
     documents, tokens = found.pop(-1, 0), found.pop(-2, 0)
     held = np.zeros(1 << 16)
@@ -74,26 +98,21 @@ class NeighbourIndex:
     """An inverted index over some documents that returns unused ones by their BM25 score for another."""
 
     def __init__(self, documents: list[np.ndarray], weight: np.ndarray, mean: float) -> None:
-        found = [np.unique(ids, return_counts=True) for ids in documents]
-        sizes = np.array([len(terms) for terms, _ in found])
-        owner = np.repeat(np.arange(len(documents)), sizes)
-        terms, counts = (np.concatenate(x) for x in zip(*found, strict=True))
+        owner, self.terms, counts = term_counts(documents)
         lengths = np.array([len(ids) for ids in documents])
-        score = weight[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[owner] / mean))
-        order = np.argsort(terms, kind="stable")
-        self.owner, self.score = owner[order], score[order]
-        self.first = np.searchsorted(terms[order], np.arange((1 << 16) + 1))
-        ends = np.cumsum(sizes)
-        self.queries = []
-        for end, size in zip(ends, sizes, strict=True):
-            own = slice(end - size, end)
-            best = np.argpartition(-score[own], QUERY_TERMS)[:QUERY_TERMS] if size > QUERY_TERMS else np.arange(size)
-            self.queries.append(terms[own][best])
+        self.scores = weight[self.terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[owner] / mean))
+        self.own = np.searchsorted(owner, np.arange(len(documents) + 1))
+        order = np.argsort(self.terms.astype(np.uint16), kind="stable")
+        self.owner, self.score = owner[order], self.scores[order]
+        self.first = np.searchsorted(self.terms[order], np.arange((1 << 16) + 1))
         self.unused = np.ones(len(documents), bool)
 
     def neighbours(self, seed: int) -> np.ndarray:
         """Unused documents that share terms with the seed, best first."""
-        spans = [slice(self.first[t], self.first[int(t) + 1]) for t in self.queries[seed]]
+        own = slice(self.own[seed], self.own[seed + 1])
+        scores = -self.scores[own]
+        best = np.argpartition(scores, QUERY_TERMS)[:QUERY_TERMS] if len(scores) > QUERY_TERMS else slice(None)
+        spans = [slice(self.first[t], self.first[t + 1]) for t in self.terms[own][best].tolist()]
         owner, score = (np.concatenate([x[s] for s in spans]) for x in (self.owner, self.score))
         total = np.bincount(owner, score, len(self.unused)) * self.unused
         found = np.flatnonzero(total)
@@ -154,13 +173,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
     """
     encoded = stored(encode_documents(docs, tokenizer, end), "token-ids")
     weight, mean = term_statistics(encoded)
-    names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
+    schema = f"doc_id {sql_type(docs, 'doc_id')}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+    kinds, names = zip(*((x.type, x.name) for x in to_arrow_schema(StructType.fromDDL(schema))), strict=True)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(weight, mean, TaskContext.get().partitionId() << 40)
-
-        def packed(owners: list[object], documents: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-            order = list(packer.order(documents)) if documents else []
+        for owners, documents in _groups(batches):
+            order = list(packer.order(documents))
             for k in range(0, len(order), 256):
                 rows = [
                     (owners[d], start, length, documents[d][start : start + length].astype("<u4").tobytes(), len(documents[d]), sequence, offset)
@@ -169,19 +188,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
-        owners, documents, tokens = [], [], 0
-        for batch in batches:
-            kinds = [batch.schema.field(0).type, pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
-            for owner, ids in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                owners.append(owner)
-                documents.append(np.frombuffer(ids.as_buffer(), np.uint16))
-                tokens += len(documents[-1])
-                if tokens >= INDEX_TOKENS or len(documents) == INDEX_DOCUMENTS:
-                    yield from packed(owners, documents)
-                    owners, documents, tokens = [], [], 0
-        yield from packed(owners, documents)
-
-    schema = f"doc_id {sql_type(docs, 'doc_id')}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     place = ["near", "nearer", "doc_id"]
     dealt = encoded.repartitionByRange(*place).sortWithinPartitions(*place, "ids")
     return dealt.select("doc_id", "ids").mapInArrow(pack, schema)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .arrow_text import flat, slices
-from .encoder import encoder
+from .encoder import TEXT_BYTES, encoder
 from .tables import sql_type, table, vocabulary
 
 
@@ -29,7 +29,7 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = encoder(tokenizer)
         for batch in batches:
-            for part in slices(batch, 1):
+            for part in slices(batch, 1, TEXT_BYTES):
                 _, offsets = flat(part.column(1))
                 found = [part.column(0), pa.array(np.diff(offsets)), pa.array(known.counts(part.column(1)))]
                 yield pa.RecordBatch.from_arrays(found, ["doc_id", "n_bytes", "n_tokens"])
