@@ -47,21 +47,28 @@ def guarded_change(current: Column, prior: Column) -> Column:
     return F.when(prior.isNull() | (prior == 0), F.lit(0.0)).otherwise(current - prior)
 
 
-def _round_pct(numerator_x100: Column, base: Column) -> Column:
-    """round(numerator x 100 / base, 2) with halves away from zero.
+def _units(amount: Column) -> Column:
+    """An amount with four decimal places as a whole number of its smallest units."""
+    return (F.abs(amount.cast("decimal(32,4)")) * F.lit(10_000)).cast("decimal(38,0)")
 
-    The decimal numerator is scaled by 10^4 while still exact, so the rounding
-    step sees the quotient of two exactly representable doubles; ``+ 0.0``
-    turns a negative zero into 0.
+
+def _round_pct(change: Column, base: Column) -> Column:
+    """round(change x 100 / base, 2) with halves away from zero, decided on the exact value.
+
+    Change and base are whole numbers of the same unit, so the number of
+    hundredths is (2 x change x 10^4 + base) / (2 x base) without its remainder.
     """
-    scaled = (numerator_x100 * F.lit(100)).cast("double")
-    return F.round(scaled / base.cast("double"), 0) / F.lit(100.0) + F.lit(0.0)
+    whole = _units(base)
+    twice = F.lit(20_000) * _units(change) + whole
+    hundredths = (twice - twice % (F.lit(2) * whole)) / (F.lit(2) * whole)
+    sign = F.when((change < 0) == (base < 0), F.lit(1.0)).otherwise(F.lit(-1.0))
+    return sign * hundredths.cast("double") / F.lit(100.0) + F.lit(0.0)
 
 
 def ead_change_pct(ead: Column, prev_ead: Column) -> Column:
     """(ead - prev_ead) / prev_ead x 100 rounded to 2 places; 0 without a usable prior."""
     return F.when(prev_ead.isNull() | (prev_ead == 0), F.lit(0.0)).otherwise(
-        _round_pct((ead - prev_ead) * F.lit(100), prev_ead)
+        _round_pct(ead - prev_ead, prev_ead)
     )
 
 
@@ -70,10 +77,10 @@ def ead_class_contrib_pct(ead: Column, prev_ead: Column, prev_class_ead: Column)
     return (
         F.when(prev_ead.isNull() | (prev_ead == 0), F.lit(0.0))
         .when(prev_class_ead.isNull() | (prev_class_ead == 0), F.lit(None).cast("double"))
-        .otherwise(_round_pct((ead - prev_ead) * F.lit(100), prev_class_ead))
+        .otherwise(_round_pct(ead - prev_ead, prev_class_ead))
     )
 
 
 def round_half_away(value: Column, base: Column) -> Column:
     """round(value x 100 / base, 2), halves away from zero, null when base is null or 0."""
-    return F.when(base.isNotNull() & (base != 0), _round_pct(value * F.lit(100), base))
+    return F.when(base.isNotNull() & (base != 0), _round_pct(value, base))

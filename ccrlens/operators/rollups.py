@@ -36,6 +36,8 @@ ROLLUP_MEASURES = (
     ("cva_a", "cva_a"),
     ("cva_b", "cva_b"),
 )
+# What a day's diversification factor and the adjusted RWA of its groups are computed from.
+FACTOR_MEASURES = ("rwa", "cva_rwa", "cva_a", "cva_b")
 ROLLUP_COLUMNS = GROUP_KEYS + tuple(name for name, _ in ROLLUP_MEASURES)
 
 

@@ -20,8 +20,10 @@ from ccrlens.config import ASSET_CLASSES
 from ccrlens.functions import measures as M
 from ccrlens.functions.dates import next_business_day as nbd
 from ccrlens.operators import rollups as R
-from ccrlens.plans import capital
+from ccrlens.operators.filters import in_scope, since
+from ccrlens.plans import capital, reports
 from ccrlens.plans.context import CDS, OTC, ReportContext
+from ccrlens.sources.workspace import ensure_checkpoint_dir
 
 # Number of hash buckets of the first top-k round; each bucket's task ranks
 # only its share of a day's counterparties.
@@ -33,12 +35,18 @@ def _days(rows: DataFrame) -> DataFrame:
 
 
 def missing_prior_days(spark: SparkSession, folder: str) -> DataFrame:
-    """Per scope and report day: how many prior snapshot days feed it."""
+    """Per scope and report day: how many prior snapshot days feed it.
+
+    One scan tells which days each scope has; that table has one row per day.
+    """
     ctx = ReportContext.open(spark, folder)
     window = ctx.window()
+    has = [F.max(F.coalesce(in_scope(ctx.scope(name)), F.lit(False))).alias(name) for name in (OTC, CDS)]
+    ensure_checkpoint_dir(spark)
+    seen = since(ctx.exposures(), window.earliest).groupBy("business_date").agg(*has).checkpoint()
     parts = []
     for name in (OTC, CDS):
-        days = _days(ctx.scope_data(name, window.earliest).groups)
+        days = seen.where(F.col(name)).select("business_date")
         current = days.where(F.col("business_date") >= F.lit(window.start))
         prior = days.where(F.col("business_date") >= F.lit(window.prior_start)).select(
             nbd("business_date").alias("business_date"), F.col("business_date").alias("prior_day")
@@ -54,7 +62,7 @@ def missing_prior_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def _counterparty_days(ctx: ReportContext):
     window = ctx.window()
-    groups = ctx.scope_data(OTC, window.earliest).groups
+    groups = ctx.scope_data(OTC, window.earliest).checkpointed("ead").groups
     current = R.from_day(groups, window.start).groupBy("business_date", "counterparty").agg(F.sum("ead").alias("ead"))
     prior = (
         R.from_day(groups, window.prior_start)
@@ -89,7 +97,7 @@ def class_contribution_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Class EAD change against the sum of its counterparties' contributions."""
     ctx = ReportContext.open(spark, folder)
     window = ctx.window()
-    data = ctx.movement_data(OTC, window)
+    data = ctx.movement_data(OTC, window).checkpointed("ead", *R.FACTOR_MEASURES)
     totals = R.asset_class_ead(data.groups).where(F.col("asset_class").isNotNull())
     current = R.from_day(totals, window.start)
     prior = (
@@ -99,7 +107,7 @@ def class_contribution_gap(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.sum("class_ead").alias("prev_class_ead"))
     )
     contrib = (
-        capital.movement_report(ctx, OTC, window, match_asset_class=True)
+        reports.movement_rows(data, window, match_asset_class=True)
         .groupBy("business_date", "asset_class")
         .agg(F.sum("ead_class_contrib_pct").alias("contrib_sum"))
     )
@@ -143,11 +151,13 @@ def _day_index(days: DataFrame) -> DataFrame:
 def counterparty_presence(spark: SparkSession, folder: str) -> DataFrame:
     """First and last day, days present and days missed of every OTC counterparty."""
     rows = ReportContext.open(spark, folder).scope_data(OTC).rows
+    ensure_checkpoint_dir(spark)
+    rows = rows.groupBy("counterparty", "business_date").agg(F.count(F.lit(1)).alias("rows")).checkpoint()
     per_cp = rows.groupBy("counterparty").agg(
         F.min("business_date").alias("first_business_date"),
         F.max("business_date").alias("last_business_date"),
-        F.countDistinct("business_date").alias("days_present"),
-        F.count(F.lit(1)).alias("rows"),
+        F.count("business_date").alias("days_present"),
+        F.sum("rows").alias("rows"),
     )
     idx = F.broadcast(_day_index(_days(rows)))
     first = idx.select(F.col("business_date").alias("first_business_date"), F.col("day_no").alias("first_no"))
@@ -255,12 +265,13 @@ def pivot_by_date(
 ) -> DataFrame:
     """Cross-tab a summed measure against business date, one column per given date.
 
-    With no measure the cells count rows. Columns are named yyyy-MM-dd. The
+    With no measure the cells count rows, 0 where there is none. Columns are named yyyy-MM-dd. The
     dates are given, so the pivot needs no extra job to discover them, and rows
     dated outside the list are left out.
     """
     cell = F.count(F.lit(1)) if measure is None else F.sum(measure)
-    return extract.groupBy(*rows).pivot("business_date", list(dates)).agg(cell)
+    cells = extract.groupBy(*rows).pivot("business_date", list(dates)).agg(cell)
+    return cells.fillna(0, [c for c in cells.columns if c not in rows]) if measure is None else cells
 
 
 def days_of(df: DataFrame) -> list[dt.date]:

@@ -8,7 +8,9 @@ prior start, a history report from its history start.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ccrlens.config import ReportWindow
@@ -19,9 +21,6 @@ from ccrlens.plans import reports
 from ccrlens.plans.context import CDS, OTC, ReportContext
 from ccrlens.plans.reports import dbl
 
-# Fetch limit of the OTC movement report.
-MOVEMENT_ROW_CAP = 10_000
-
 # Extract name -> columns after business_date, in the order the pivots expect.
 MOVEMENT_EXTRACTS = {
     "mtm": ("asset_class", "counterparty", "mark_to_market"),
@@ -83,7 +82,7 @@ def cds_div_factor(spark: SparkSession, folder: str) -> DataFrame:
 
 def adjusted_rwa_capital(spark: SparkSession, folder: str) -> DataFrame:
     """Adjusted RWA and capital of every OTC group with its same-day factor."""
-    data = ReportContext.open(spark, folder).scope_data(OTC)
+    data = ReportContext.open(spark, folder).scope_data(OTC).checkpointed(*R.FACTOR_MEASURES)
     rows = J.with_factor(data.groups, data.day_factors)
     adj = M.adjusted_rwa("rwa", "cva_rwa", "div_factor")
     return rows.select(
@@ -95,14 +94,15 @@ def adjusted_rwa_capital(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- prior-day joins
 
 
-def _otc_movement_data(spark: SparkSession, folder: str, window_name: str = "standard"):
+def _otc_movement_data(spark: SparkSession, folder: str, *measures: str) -> tuple[reports.ScopeData, ReportWindow]:
+    """The standard window's OTC rollup, computed once with the given measures and shared by all branches."""
     ctx = ReportContext.open(spark, folder)
-    window = ctx.window(window_name)
-    return ctx.movement_data(OTC, window), window
+    window = ctx.window()
+    return ctx.movement_data(OTC, window).checkpointed(*measures), window
 
 
 def join_prior_counterparty(spark: SparkSession, folder: str) -> DataFrame:
-    data, window = _otc_movement_data(spark, folder)
+    data, window = _otc_movement_data(spark, folder, "ead", *R.FACTOR_MEASURES)
     rows = reports.movement_joins(data, window, class_totals=False, prior_factors=False)
     return rows.select(
         *R.GROUP_KEYS, dbl("ead"), dbl("rwa"), dbl("cva_rwa"), "prior_date", "prior_asset_class",
@@ -111,26 +111,26 @@ def join_prior_counterparty(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_prior_class_total(spark: SparkSession, folder: str) -> DataFrame:
-    data, window = _otc_movement_data(spark, folder)
+    data, window = _otc_movement_data(spark, folder, "ead")
     current = R.from_day(data.groups, window.start)
     rows = J.with_prior_class_total(current, J.prior_class_side(data.groups, window.prior_start))
     return rows.select(*R.GROUP_KEYS, F.col("class_prior_date").alias("prior_date"), dbl("prev_class_ead"))
 
 
 def join_factor(spark: SparkSession, folder: str) -> DataFrame:
-    data, window = _otc_movement_data(spark, folder)
+    data, window = _otc_movement_data(spark, folder, *R.FACTOR_MEASURES)
     return J.with_factor(R.from_day(data.groups, window.start), data.day_factors).select(*R.GROUP_KEYS, "div_factor")
 
 
 def join_prior_factor(spark: SparkSession, folder: str) -> DataFrame:
-    data, window = _otc_movement_data(spark, folder)
+    data, window = _otc_movement_data(spark, folder, *R.FACTOR_MEASURES)
     current = R.from_day(data.groups, window.start)
     rows = J.with_prior_factor(current, J.prior_factor_side(data.day_factors, window.prior_start))
     return rows.select(*R.GROUP_KEYS, F.col("factor_prior_date").alias("prior_date"), "prev_div_factor")
 
 
 def ead_change_pct(spark: SparkSession, folder: str) -> DataFrame:
-    data, window = _otc_movement_data(spark, folder)
+    data, window = _otc_movement_data(spark, folder, "ead", *R.FACTOR_MEASURES)
     rows = reports.movement_joins(data, window, class_totals=False, prior_factors=False)
     return rows.select(
         "business_date", "counterparty", "asset_class", "prior_asset_class", dbl("ead"), dbl("prev_ead"),
@@ -139,7 +139,7 @@ def ead_change_pct(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ead_class_contrib_pct(spark: SparkSession, folder: str) -> DataFrame:
-    data, window = _otc_movement_data(spark, folder)
+    data, window = _otc_movement_data(spark, folder, "ead", *R.FACTOR_MEASURES)
     rows = reports.movement_joins(data, window, class_totals=True, prior_factors=False)
     return rows.select(
         "business_date", "counterparty", "asset_class", "prior_asset_class", dbl("ead"), dbl("prev_ead"),
@@ -151,7 +151,7 @@ def ead_class_contrib_pct(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def capital_diff(spark: SparkSession, folder: str) -> DataFrame:
-    data, window = _otc_movement_data(spark, folder)
+    data, window = _otc_movement_data(spark, folder, "ead", *R.FACTOR_MEASURES)
     rows = reports.movement_joins(data, window, class_totals=False, prior_factors=True)
     adj = M.adjusted_rwa("rwa", "cva_rwa", "div_factor")
     prev_adj = M.adjusted_rwa("prev_rwa", "prev_cva_rwa", "prev_div_factor")
@@ -207,16 +207,15 @@ def otc_movement_late_prior(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def otc_movement_all_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """The OTC movement report of every configured run, tagged by run, as one bag."""
+    """The OTC movement report of every configured run, tagged by run, as one bag.
+
+    All runs share one rollup, from the earliest date that any of them reads.
+    """
     ctx = ReportContext.open(spark, folder)
-    parts = [
-        movement_report(ctx, OTC, w).select(F.lit(name).alias("window_name"), "*")
-        for name, w in sorted(ctx.settings.windows.items())
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    windows = ctx.settings.windows
+    data = ctx.scope_data(OTC, min(w.earliest for w in windows.values())).checkpointed()
+    parts = [reports.capital_movement(data, w).select(F.lit(name).alias("window_name"), "*") for name, w in sorted(windows.items())]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def otc_capital_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,20 +233,6 @@ def transaction_detail(spark: SparkSession, folder: str) -> DataFrame:
     return reports.transaction_detail(ctx.trades(), ctx.window())
 
 
-def ordered_cap(report: DataFrame, limit: int) -> DataFrame:
-    """The first ``limit`` rows in a total order of all columns, nulls first.
-
-    Planned as a top-k (each task keeps its own first ``limit`` rows, one task
-    merges them), so no full sort of the report is needed.
-    """
-    order: list[Column] = [F.col(c).asc_nulls_first() for c in report.columns]
-    return report.orderBy(*order).limit(limit)
-
-
-def row_cap(spark: SparkSession, folder: str) -> DataFrame:
-    return ordered_cap(otc_capital_movement(spark, folder), MOVEMENT_ROW_CAP)
-
-
 # ---------------------------------------------------------------- extracts
 
 
@@ -279,8 +264,16 @@ def extract_collateral(spark: SparkSession, folder: str) -> DataFrame:
     return extract(otc_capital_movement(spark, folder), MOVEMENT_EXTRACTS["collateral"])
 
 
+def _capital_per_group(spark: SparkSession, folder: str, scope: str) -> DataFrame:
+    """The history extract of one scope, from a rollup of just the measures that capital needs."""
+    ctx = ReportContext.open(spark, folder)
+    window = ctx.window()
+    data = ctx.scope_data(scope, window.history_start).checkpointed(*R.FACTOR_MEASURES)
+    return extract(reports.history_rows(data, window), HISTORY_EXTRACTS["otc_history"])
+
+
 def extract_otc_history(spark: SparkSession, folder: str) -> DataFrame:
-    return extract(otc_capital_history(spark, folder), HISTORY_EXTRACTS["otc_history"])
+    return _capital_per_group(spark, folder, OTC)
 
 
 def extract_cds_capital(spark: SparkSession, folder: str) -> DataFrame:
@@ -288,7 +281,7 @@ def extract_cds_capital(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_cds_history(spark: SparkSession, folder: str) -> DataFrame:
-    return extract(cds_capital_history(spark, folder), CDS_HISTORY_EXTRACTS["cds_history"])
+    return _capital_per_group(spark, folder, CDS)
 
 
 def extract_source_system(spark: SparkSession, folder: str) -> DataFrame:

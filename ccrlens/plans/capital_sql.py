@@ -73,7 +73,9 @@ def _nbd(col: str) -> str:
 
 
 def _pct(num: str, base: str) -> str:
-    return f"(round(CAST(({num}) * 10000 AS DOUBLE) / CAST({base} AS DOUBLE), 0) / 100 + 0.0)"
+    change, whole = f"CAST(abs({num}) * 10000 AS HUGEINT)", f"CAST(abs({base}) * 10000 AS HUGEINT)"
+    hundredths = f"((20000 * {change} + {whole}) // (2 * {whole}))"
+    return f"(sign({num}) * sign({base}) * CAST({hundredths} AS DOUBLE) / 100 + 0.0)"
 
 
 def _with(scope: str, window: str = "standard") -> str:
@@ -340,13 +342,6 @@ WHERE counterparty <> 'UNKNOWN'
   AND CAST(timezone('UTC', snapshot_date) AS DATE) >= (SELECT start_date FROM report_windows WHERE window_name = 'standard')
 """
 
-ROW_CAP = f"""
-SELECT * FROM ({OTC_CAPITAL_MOVEMENT}) m
-ORDER BY ALL ASC NULLS FIRST
-LIMIT 10000
-"""
-
-
 def _extract(report: str, columns: str) -> str:
     return f"SELECT business_date, {columns} FROM ({report}) r"
 

@@ -55,7 +55,7 @@ def land_exposures(exposures: DataFrame, table_path: str, whole_table: bool = Tr
     every task that reads it.
     """
     rows = exposures.select(*LANDED_SCHEMA.fieldNames())
-    write_dataset(rows, table_path, "business_date", files_per_partition=None, dynamic=not whole_table)
+    write_dataset(rows, table_path, "business_date", dynamic=not whole_table)
 
 
 def read_landed(spark: SparkSession, table_path: str) -> DataFrame:

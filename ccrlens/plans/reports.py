@@ -28,7 +28,7 @@ from ccrlens.config import PLACEHOLDER_COUNTERPARTY, ReportWindow, Scope
 from ccrlens.functions import measures as M
 from ccrlens.operators import joins as J
 from ccrlens.operators.filters import counterparty_not_in, scoped, since
-from ccrlens.operators.rollups import GROUP_KEYS, counterparty_rollup, factors, from_day
+from ccrlens.operators.rollups import FACTOR_MEASURES, GROUP_KEYS, counterparty_rollup, factors, from_day
 from ccrlens.sources.workspace import ensure_checkpoint_dir
 
 MOVEMENT_COLUMNS = (
@@ -112,9 +112,8 @@ class ScopeData:
         groups = self.groups.persist()
         return ScopeData(self.scope, self.rows, groups, factors(groups, self.scope))
 
-
-    def checkpointed(self) -> "ScopeData":
-        """The same data with the group rollup computed once and stored.
+    def checkpointed(self, *measures: str) -> "ScopeData":
+        """The same data with the group rollup, or only the given measures of it, computed once and stored.
 
         A report that reads the rollup in several branches (current groups,
         prior groups, class totals, two sets of factors) would otherwise scan
@@ -124,8 +123,10 @@ class ScopeData:
         cuts the lineage, so a lost executor never rescans the raw rows.
         """
         ensure_checkpoint_dir(self.groups.sparkSession)
-        groups = self.groups.checkpoint(eager=True)
-        return ScopeData(self.scope, self.rows, groups, factors(groups, self.scope))
+        groups = self.groups.select(*GROUP_KEYS, *measures) if measures else self.groups
+        groups = groups.checkpoint(eager=True)
+        has_factors = set(FACTOR_MEASURES) <= set(groups.columns)
+        return ScopeData(self.scope, self.rows, groups, factors(groups, self.scope) if has_factors else self.day_factors)
 
 
 def movement_joins(

@@ -32,33 +32,21 @@ CSV_OPTIONS = {
 def write_dataset(
     df: DataFrame,
     path: str,
-    partition_by: str | None = "business_date",
-    files_per_partition: int | None = 8,
+    partition_by: str = "business_date",
     dynamic: bool = False,
     max_rows_per_file: int = 5_000_000,
 ) -> None:
-    """Write ``df`` to ``path``, by default replacing the whole dataset.
-
-    With ``files_per_partition``, rows are first spread over that many hash
-    buckets of each partition value (a deterministic hash of the whole row), so
-    each task writes a few files of a few dates; this suits report outputs,
-    whose rows per date are bounded by groups, not by input rows. With None the
-    rows are written where they are: each task writes its own rows of every
-    date it holds (sorted locally, spilling if needed), so a date holding a
-    large share of raw rows is written by all the tasks that hold it, never by
-    one. ``max_rows_per_file`` caps file size either way. With ``dynamic``
-    only the partition values present in ``df`` are replaced and every other
-    one is left as it is.
+    """Write ``df`` to ``path`` by date, by default replacing the whole dataset.
+
+    The rows are rebalanced by date: Spark measures each date after the shuffle,
+    splits a heavy one over several tasks and lets small ones share a task, so a
+    date gets as many files as its size asks for. With ``dynamic`` only the
+    dates present in ``df`` are replaced and every other one is left as it is.
     """
-    writer_df = df
-    if partition_by and files_per_partition:
-        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
-        writer_df = df.repartition(F.col(partition_by), bucket)
-    writer = writer_df.write.mode("overwrite").option("maxRecordsPerFile", max_rows_per_file)
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer = df.hint("rebalance", F.col(partition_by)).write.mode("overwrite").option("maxRecordsPerFile", max_rows_per_file)
+    writer = writer.partitionBy(partition_by)
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
 
 
@@ -68,21 +56,20 @@ def read_dataset(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 
 def plain_number(c: Column) -> Column:
-    """Decimal text of a double that reads back as the same double.
+    """Decimal text of a double, without an exponent, that reads back as the same double.
 
-    Spark prints doubles below 1e-3 or from 1e7 up in scientific notation.
-    Casting to a wide decimal first keeps the shortest exact digits and prints
-    them plainly; the two scales cover every magnitude below 1e28.
+    Spark prints the shortest digits that identify a double, with an exponent
+    below 1e-3 and from 1e7 up; here the point is moved by that exponent.
     """
-    mag = F.abs(c)
-    return (
-        F.when(c.isNull(), F.lit(None).cast("string"))
-        .when(c == 0, F.lit("0"))
-        .when(mag < 1e-3, c.cast("decimal(38,37)").cast("string"))
-        .when(mag < 1e7, c.cast("string"))
-        .when(mag < 1e27, c.cast("decimal(38,10)").cast("string"))
-        .otherwise(c.cast("string"))
-    )
+    text = F.abs(c).cast("string")
+    digits = F.replace(F.substring_index(text, "E", 1), F.lit("."), F.lit(""))
+    power = F.try_element_at(F.split(text, "E"), F.lit(2)).cast("int")
+    whole = F.rpad(digits, power + 1, F.lit("0"))
+    rest = F.substr(digits, power + 2)
+    large = F.when(F.length(rest) > 0, F.concat(whole, F.lit("."), rest)).otherwise(whole)
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    plain = F.when(power.isNull(), text).when(power < 0, small).otherwise(large)
+    return F.when(c == 0, F.lit("0")).otherwise(F.concat(F.when(c < 0, F.lit("-")).otherwise(F.lit("")), plain))
 
 
 def as_text(df: DataFrame) -> DataFrame:

@@ -17,12 +17,15 @@ from pyspark.sql import SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    When the session names none, a folder under the SQL warehouse location is
-    used instead: like the checkpoint folder, the warehouse is shared storage
-    every executor reaches.
+    Only a local session may do without the setting: its warehouse folder is on
+    the one machine that runs everything. On a cluster that default could lie on
+    single machines, so a missing setting is an error there.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
     if not folder:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ccrlens_checkpoints"
     return folder.rstrip("/")
 

@@ -23,7 +23,7 @@ CASES = [
         "otc_capital_movement", "cds_capital_movement", "otc_movement_matched_class",
         "cds_movement_matched_class", "otc_movement_scaled_diff", "otc_movement_late_prior",
         "otc_movement_all_windows", "otc_capital_history", "cds_capital_history", "transaction_detail",
-        "row_cap", "extract_mtm", "extract_rwa", "extract_ead", "extract_pd", "extract_otc_capital",
+        "extract_mtm", "extract_rwa", "extract_ead", "extract_pd", "extract_otc_capital",
         "extract_lgd", "extract_collateral", "extract_otc_history", "extract_cds_capital",
         "extract_cds_history", "extract_source_system",
     )
