@@ -10,6 +10,7 @@ to store.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -189,7 +190,7 @@ def restate_history(
     rows = ctx.exposures()
     cutoffs = delivery_cutoffs(rows, fractions)
     first = cutoffs[0] if cutoffs else None
-    write_dataset(history_of(delivered_by(rows, first), ctx, scope), store, "business_date")
+    write_dataset(history_of(delivered_by(since(rows, ctx.window().history_start), first), ctx, scope), store)
     bounds = cutoffs[1:] + [None]
     previous = first
     for cutoff in bounds:
@@ -234,7 +235,9 @@ DAILY_OUTPUTS = (
 )
 
 MANIFEST = "_manifest"
-MANIFEST_SCHEMA = T.StructType([T.StructField("output_name", T.StringType()), T.StructField("rows", T.LongType())])
+MANIFEST_SCHEMA = T.StructType(
+    [T.StructField("output_name", T.StringType()), T.StructField("rows", T.LongType()), T.StructField("input_mark", T.StringType())]
+)
 
 
 @dataclass
@@ -294,13 +297,26 @@ def output_path(out_folder: str, name: str) -> str:
     return f"{out_folder.rstrip('/')}/{name}"
 
 
-def written_outputs(spark: SparkSession, out_folder: str) -> DataFrame:
-    """One row per output the run has finished, from its manifest."""
+def input_mark(ctx: ReportContext, window_name: str) -> str:
+    """A mark of all that a run's outputs depend on: report window, scopes, and the files of both snapshot tables.
+
+    A file counts with its path, size and time of change, which the readers know
+    without reading a row.
+    """
+    details = [F.col(f"_metadata.{c}").cast("string").alias(c) for c in ("file_path", "file_size", "file_modification_time")]
+    files = ctx.exposures_raw().select(*details).union(ctx.trades_raw().select(*details)).distinct()
+    both = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns)), F.sum(F.hash(*files.columns))).first()
+    scopes = sorted((name, repr(ctx.scope(name))) for name in (OTC, CDS))
+    return hashlib.sha256(repr((ctx.window(window_name), scopes, tuple(both))).encode()).hexdigest()
+
+
+def written_outputs(spark: SparkSession, out_folder: str, mark: str) -> DataFrame:
+    """(output_name, rows) of each output that a run with the inputs of ``mark`` has finished."""
     try:
         manifest = spark.read.schema(MANIFEST_SCHEMA).json(output_path(out_folder, MANIFEST) + "/*")
     except AnalysisException:
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
-    return manifest.dropDuplicates(["output_name"])
+        manifest = spark.createDataFrame([], MANIFEST_SCHEMA)
+    return manifest.where(F.col("input_mark") == mark).drop("input_mark").dropDuplicates(["output_name"])
 
 
 def write_output(spark: SparkSession, reports_: DailyReports, out_folder: str, name: str) -> int:
@@ -316,13 +332,13 @@ def write_output(spark: SparkSession, reports_: DailyReports, out_folder: str, n
     return stored.count()
 
 
-def record_output(spark: SparkSession, out_folder: str, name: str, rows: int) -> None:
+def record_output(spark: SparkSession, out_folder: str, name: str, rows: int, mark: str) -> None:
     """Record one finished output in the manifest; written only after the output itself is committed.
 
     Each output's entry is a folder of its own, so outputs finishing at the
     same time never commit into one folder.
     """
-    entry = spark.createDataFrame([(name, rows)], MANIFEST_SCHEMA)
+    entry = spark.createDataFrame([(name, rows, mark)], MANIFEST_SCHEMA)
     entry.coalesce(1).write.mode("overwrite").json(output_path(output_path(out_folder, MANIFEST), name))
 
 
@@ -338,20 +354,23 @@ def run_daily(
 
     Outputs listed in the run's manifest were committed by an earlier attempt
     over the same inputs and are kept; every other output is written again in
-    overwrite mode, which clears whatever an interrupted write left behind.
+    overwrite mode, which clears whatever an interrupted write left behind. With
+    another window, other scopes or newer data, every output is written again.
     ``only`` limits this attempt to some outputs. Up to ``parallel`` outputs are
     written at once: they are independent jobs over the same persisted reports,
     and running them side by side keeps the executors busy. Returns the
     manifest: one row per finished output with the number of rows stored.
     """
     names = [n for n in DAILY_OUTPUTS if only is None or n in only]
-    done = {r["output_name"] for r in written_outputs(spark, out_folder).collect()}
+    ctx = ReportContext.open(spark, folder)
+    mark = input_mark(ctx, window_name)
+    done = {r["output_name"] for r in written_outputs(spark, out_folder, mark).collect()}
     todo = [n for n in names if n not in done]
     if todo:
-        daily = DailyReports.build(ReportContext.open(spark, folder), window_name)
+        daily = DailyReports.build(ctx, window_name)
 
         def finish(name: str) -> None:
-            record_output(spark, out_folder, name, write_output(spark, daily, out_folder, name))
+            record_output(spark, out_folder, name, write_output(spark, daily, out_folder, name), mark)
 
         try:
             with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
@@ -359,7 +378,7 @@ def run_daily(
                     job.result()
         finally:
             daily.release()
-    return written_outputs(spark, out_folder)
+    return written_outputs(spark, out_folder, mark)
 
 
 def daily_validation_run(spark: SparkSession, folder: str) -> DataFrame:

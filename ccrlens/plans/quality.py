@@ -64,39 +64,39 @@ def scope_filter_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def snapshot_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Per day counts of each defect, with repeated rows found by grouping whole rows.
+def repeated_rows(rows: DataFrame) -> DataFrame:
+    """Every row that occurs more than once, with its number of ``copies``.
 
-    Copies of a row share every column, so each defect is counted once per
-    distinct row and weighted by its number of copies.
+    Hashes of the rows are counted first. Only rows whose hash repeats are then
+    grouped as a whole, which makes the result exact.
     """
+    columns = rows.columns
+    hashed = rows.withColumn("_hash", F.xxhash64(*columns))
+    again = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_hash")
+    copies = hashed.join(again, "_hash", "left_semi").groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    return copies.where(F.col("copies") > 1)
+
+
+def snapshot_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day counts of each defect; repeated rows count each time."""
     rows = ReportContext.open(spark, folder).exposures()
-    distinct = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
-    c = F.col("copies")
-
-    def weighted(cond: Column) -> Column:
-        return F.coalesce(F.sum(F.when(cond, c)), F.lit(0)).cast("long")
-
-    return distinct.groupBy("business_date").agg(
-        F.sum(c).cast("long").alias("rows"),
-        weighted(F.col("counterparty").isNull()).alias("null_counterparty"),
-        weighted(F.col("asset_class").isNull()).alias("null_asset_class"),
-        weighted(F.col("ead").isNull()).alias("null_ead"),
-        weighted(F.col("rwa").isNull()).alias("null_rwa"),
-        weighted(F.col("ead") == 0).alias("zero_ead"),
-        weighted(~is_midnight_utc("snapshot_date")).alias("timed_rows"),
-        weighted(delay_days(distinct) > 1).alias("late_rows"),
-        (F.sum(c) - F.count(F.lit(1))).cast("long").alias("repeated_rows"),
+    defects = rows.groupBy("business_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        _count_if(F.col("counterparty").isNull()).alias("null_counterparty"),
+        _count_if(F.col("asset_class").isNull()).alias("null_asset_class"),
+        _count_if(F.col("ead").isNull()).alias("null_ead"),
+        _count_if(F.col("rwa").isNull()).alias("null_rwa"),
+        _count_if(F.col("ead") == 0).alias("zero_ead"),
+        _count_if(~is_midnight_utc("snapshot_date")).alias("timed_rows"),
+        _count_if(delay_days(rows) > 1).alias("late_rows"),
     )
+    again = repeated_rows(rows).groupBy(F.col("business_date").alias("day")).agg(F.sum(F.col("copies") - 1).alias("repeated"))
+    joined = defects.join(again, F.col("business_date").eqNullSafe(F.col("day")), "left")
+    return joined.select(*defects.columns, F.coalesce("repeated", F.lit(0)).cast("long").alias("repeated_rows"))
 
 
 def duplicate_exposure_rows(spark: SparkSession, folder: str) -> DataFrame:
-    rows = ReportContext.open(spark, folder).exposures_raw()
-    return (
-        rows.groupBy(*EXPOSURE_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") >= 2)
-    )
+    return repeated_rows(ReportContext.open(spark, folder).exposures_raw())
 
 
 def late_loaded_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,11 +9,18 @@ aggregate, compared with the table's total row count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ccrlens.plans import capital
+from ccrlens.functions import measures as M
+from ccrlens.functions.dates import next_business_day
+from ccrlens.operators import joins as J
+from ccrlens.operators.rollups import FACTOR_MEASURES
 from ccrlens.plans.context import OTC, ReportContext
+from ccrlens.plans.reports import ScopeData
+from ccrlens.sources.workspace import ensure_checkpoint_dir
 
 # Relative standard deviation of the distinct-count sketch (1%).
 DISTINCT_RSD = 0.01
@@ -24,7 +31,9 @@ QUANTILE_ACCURACY = 10_000
 HEAVY_SHARE = 0.05
 HEAVY_FLOOR = 0.04
 # A movement counts as an outlier when its score exceeds this many deviations.
-OUTLIER_SCORE = 3.0
+OUTLIER_SCORE = 6.0
+# Smallest standard deviation of relative changes; steadier counterparties are judged by it.
+LEAST_SPREAD = 0.05
 
 
 def approx_distinct_counterparties(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,53 +77,67 @@ def approx_heavy_counterparties(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def movement_outlier_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Score each counterparty's daily capital and EAD movement.
-
-    The daily movement per counterparty comes from the OTC movement report
-    matched on asset class, so each group is counted once. Two scores are
-    combined: how far the day's capital change lies from the counterparty's
-    own history (z-score over its days) and from the other counterparties of
-    the same day (robust z-score around the day's median, scaled by the
-    median absolute deviation, both from the quantile sketch). The larger
-    absolute value is the score; above ``OUTLIER_SCORE`` the row is flagged.
+def _relative_change(new: Column, old: Column) -> Column:
+    """Change as a share of the larger of both amounts: from -2 to 2 whatever the size; null without an old amount."""
+    return F.when(old.isNotNull() & new.isNotNull(), F.coalesce(F.try_divide(new - old, F.greatest(F.abs(new), F.abs(old))), F.lit(0.0)))
+
+
+def _usual(moves: DataFrame, key: str, prefix: str) -> DataFrame:
+    """The median and the median distance from it of both changes, per ``key``."""
+    names = ("capital_move", "ead_move")
+    middle = [F.percentile_approx(c, 0.5, QUANTILE_ACCURACY).alias(f"{prefix}_{c}") for c in names]
+    with_middle = moves.join(moves.groupBy(key).agg(*middle), key)
+    spread = [F.percentile_approx(F.abs(F.col(c) - F.col(f"{prefix}_{c}")), 0.5, QUANTILE_ACCURACY).alias(f"{prefix}_{c}_spread") for c in names]
+    return with_middle.groupBy(key, *(f"{prefix}_{c}" for c in names)).agg(*spread)
+
+
+def score_movements(daily: DataFrame, first_day: dt.date) -> DataFrame:
+    """Score how unusual each counterparty's change since the business day before is.
+
+    ``daily`` has one row (business_date, counterparty, capital, ead) per
+    counterparty and day. Changes are measured relative to size. Each is compared
+    with the counterparty's own usual change and with the other counterparties'
+    on that day, in robust standard deviations; the smaller of both counts, so a
+    day on which all move, or a counterparty that always does, raises no alarm.
+    Of capital and EAD the more unusual one makes the score.
     """
-    moved = capital.otc_movement_matched_class(spark, folder)
-    daily = moved.groupBy("business_date", "counterparty").agg(
-        F.sum("capital").alias("capital"),
-        F.sum("capital_diff").alias("capital_diff"),
-        F.sum("ead").alias("ead"),
-        F.sum("prev_ead").alias("prev_ead"),
-    )
-    daily = daily.withColumn(
-        "ead_change_pct",
-        F.when(F.col("prev_ead") != 0, (F.col("ead") - F.col("prev_ead")) * 100 / F.col("prev_ead")),
+    before = daily.groupBy(next_business_day("business_date").alias("business_date"), "counterparty").agg(
+        F.max_by(F.struct(F.col("capital").alias("prev_capital"), F.col("ead").alias("prev_ead")), "business_date").alias("before")
     )
-    own = daily.groupBy("counterparty").agg(
-        F.avg("capital_diff").alias("cp_mean"),
-        F.stddev_samp("capital_diff").alias("cp_sd"),
-        F.avg("ead_change_pct").alias("ead_mean"),
-        F.stddev_samp("ead_change_pct").alias("ead_sd"),
+    current = daily.where(F.col("business_date") >= F.lit(first_day)).join(before, ["business_date", "counterparty"], "left")
+    moves = current.select(
+        "business_date", "counterparty", "capital", "before.prev_capital", "ead", "before.prev_ead",
+        _relative_change(F.col("capital"), F.col("before.prev_capital")).alias("capital_move"),
+        _relative_change(F.col("ead"), F.col("before.prev_ead")).alias("ead_move"),
     )
-    median = daily.groupBy("business_date").agg(F.percentile_approx("capital_diff", 0.5, QUANTILE_ACCURACY).alias("med"))
-    with_med = daily.join(F.broadcast(median), "business_date")
-    mad = with_med.groupBy("business_date").agg(
-        F.percentile_approx(F.abs(F.col("capital_diff") - F.col("med")), 0.5, QUANTILE_ACCURACY).alias("mad")
-    )
-    scored = with_med.join(F.broadcast(mad), "business_date").join(own, "counterparty")
-    z_hist = F.when(F.col("cp_sd") > 0, (F.col("capital_diff") - F.col("cp_mean")) / F.col("cp_sd"))
-    z_ead = F.when(F.col("ead_sd") > 0, (F.col("ead_change_pct") - F.col("ead_mean")) / F.col("ead_sd"))
-    z_day = F.when(F.col("mad") > 0, (F.col("capital_diff") - F.col("med")) / (F.lit(1.4826) * F.col("mad")))
-    score = F.greatest(F.abs(z_hist), F.abs(z_ead), F.abs(z_day))
+    ensure_checkpoint_dir(daily.sparkSession)
+    moves = moves.checkpoint()
+    scored = moves.join(_usual(moves, "counterparty", "own"), "counterparty", "left").join(_usual(moves, "business_date", "day"), "business_date", "left")
+
+    def unusual(move: str) -> Column:
+        scores = [
+            F.abs(F.col(move) - F.col(f"{by}_{move}")) / F.greatest(F.lit(1.4826) * F.col(f"{by}_{move}_spread"), F.lit(LEAST_SPREAD))
+            for by in ("own", "day")
+        ]
+        return F.least(*scores)
+
+    score = F.greatest(unusual("capital_move"), unusual("ead_move"))
     return scored.select(
-        "business_date",
-        "counterparty",
-        "capital",
-        "capital_diff",
-        "ead_change_pct",
-        z_hist.alias("z_capital_history"),
-        z_ead.alias("z_ead_history"),
-        z_day.alias("z_capital_day"),
-        score.alias("score"),
-        F.coalesce(score > F.lit(OUTLIER_SCORE), F.lit(False)).alias("is_outlier"),
+        "business_date", "counterparty", "capital", "prev_capital", "capital_move", "ead", "prev_ead", "ead_move",
+        score.alias("score"), F.coalesce(score > OUTLIER_SCORE, F.lit(False)).alias("is_outlier"),
     )
+
+
+def counterparty_days(data: ScopeData) -> DataFrame:
+    """Capital and EAD per business date and counterparty, each group counted once."""
+    rows = J.with_factor(data.groups, data.day_factors)
+    capital = M.capital(M.adjusted_rwa("rwa", "cva_rwa", "div_factor"), data.scope)
+    return rows.groupBy("business_date", "counterparty").agg(F.sum(capital).alias("capital"), F.sum("ead").cast("double").alias("ead"))
+
+
+def movement_outlier_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Score each OTC counterparty's daily capital and EAD movement, to direct the validators' review."""
+    ctx = ReportContext.open(spark, folder)
+    window = ctx.window()
+    data = ctx.movement_data(OTC, window).checkpointed("ead", *FACTOR_MEASURES)
+    return score_movements(counterparty_days(data), window.start)

@@ -15,6 +15,7 @@ so it grows with days and groups, not with rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -30,7 +31,10 @@ from ccrlens.plans import reports
 from ccrlens.plans.reports import DETAIL_COLUMNS, ScopeData, dbl
 from ccrlens.sources.snapshots import EXPOSURE_SCHEMA, TRADE_SCHEMA, with_business_date
 from ccrlens.sources.workspace import run_folder
-from ccrlens.streaming.store import batch_path, latest, run_available, version_writer, versions
+from ccrlens.streaming.store import batch_path, compact, latest, run_available, version_writer, versions
+
+
+SOURCE_KEYS = ("business_date", "source_system", "counterparty")
 
 
 @dataclass(frozen=True)
@@ -57,7 +61,8 @@ def trade_stream(spark: SparkSession, landing: str) -> DataFrame:
     return with_business_date(spark.readStream.schema(TRADE_SCHEMA).parquet(landing))
 
 
-def _upsert(updates: DataFrame, folders: StreamFolders) -> None:
+def _upsert(updates: DataFrame, folders: StreamFolders, keys: Sequence[str]) -> None:
+    """Store the changed values of every new delivery, and now and then a base for readers to start from."""
     query = (
         updates.writeStream.outputMode("update")
         .foreachBatch(version_writer(folders.store))
@@ -66,6 +71,7 @@ def _upsert(updates: DataFrame, folders: StreamFolders) -> None:
         .start()
     )
     run_available(query)
+    compact(updates.sparkSession, folders.store, keys)
 
 
 # ---------------------------------------------------------------- group totals
@@ -73,7 +79,7 @@ def _upsert(updates: DataFrame, folders: StreamFolders) -> None:
 
 def update_rollup(stream: DataFrame, scope: Scope, folders: StreamFolders) -> None:
     """Add newly delivered rows to the scope's totals per day, counterparty, entity and class."""
-    _upsert(counterparty_rollup(scoped(stream, scope)), folders)
+    _upsert(counterparty_rollup(scoped(stream, scope)), folders, GROUP_KEYS)
 
 
 def rollup(spark: SparkSession, folders: StreamFolders) -> DataFrame:
@@ -92,7 +98,7 @@ def update_day_sums(stream: DataFrame, scope: Scope, folders: StreamFolders) ->
         F.sum("cva_b").alias("sum_cva_b"),
         F.sum("cva_rwa").alias("sum_cva_rwa"),
     )
-    _upsert(sums, folders)
+    _upsert(sums, folders, ["business_date"])
 
 
 def day_factors(spark: SparkSession, folders: StreamFolders, scope: Scope) -> DataFrame:
@@ -109,7 +115,7 @@ def day_factors(spark: SparkSession, folders: StreamFolders, scope: Scope) -> Da
 
 def update_history(stream: DataFrame, scope: Scope, window: ReportWindow, folders: StreamFolders) -> None:
     """Maintain the group totals that the capital history is computed from, from the history start."""
-    _upsert(counterparty_rollup(scoped(since(stream, window.history_start), scope)), folders)
+    _upsert(counterparty_rollup(scoped(since(stream, window.history_start), scope)), folders, GROUP_KEYS)
 
 
 def capital_history(spark: SparkSession, folders: StreamFolders, scope: Scope, window: ReportWindow) -> DataFrame:
@@ -119,7 +125,7 @@ def capital_history(spark: SparkSession, folders: StreamFolders, scope: Scope, w
     which changes its own group and its day's sums, moves every group of its day.
     """
     groups = latest(spark, folders.store, GROUP_KEYS)
-    data = ScopeData(scope, groups, groups, factors(groups, scope))
+    data = ScopeData(scope, groups, groups, factors(groups, scope)).checkpointed()
     return reports.capital_history(data, window)
 
 
@@ -128,7 +134,7 @@ def capital_history(spark: SparkSession, folders: StreamFolders, scope: Scope, w
 
 def update_movement(stream: DataFrame, scope: Scope, window: ReportWindow, folders: StreamFolders) -> None:
     """Maintain the group totals that the movement report is computed from, from the earliest date it reads."""
-    _upsert(counterparty_rollup(scoped(since(stream, window.earliest), scope)), folders)
+    _upsert(counterparty_rollup(scoped(since(stream, window.earliest), scope)), folders, GROUP_KEYS)
 
 
 def capital_movement(spark: SparkSession, folders: StreamFolders, scope: Scope, window: ReportWindow) -> DataFrame:
@@ -139,7 +145,7 @@ def capital_movement(spark: SparkSession, folders: StreamFolders, scope: Scope,
     Computing the report from the current totals at read time restates both.
     """
     groups = latest(spark, folders.store, GROUP_KEYS)
-    data = ScopeData(scope, groups, groups, factors(groups, scope))
+    data = ScopeData(scope, groups, groups, factors(groups, scope)).checkpointed()
     return reports.capital_movement(data, window)
 
 
@@ -177,11 +183,11 @@ def update_source_counts(stream: DataFrame, window: ReportWindow, folders: Strea
     exact: it is the number of counterparty keys, read off at the end.
     """
     detail = reports.transaction_detail(stream, window)
-    _upsert(detail.groupBy("business_date", "source_system", "counterparty").agg(F.count(F.lit(1)).alias("rows")), folders)
+    _upsert(detail.groupBy(*SOURCE_KEYS).agg(F.count(F.lit(1)).alias("rows")), folders, SOURCE_KEYS)
 
 
 def source_counts(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    per_party = latest(spark, folders.store, ["business_date", "source_system", "counterparty"])
+    per_party = latest(spark, folders.store, SOURCE_KEYS)
     return per_party.groupBy("business_date", "source_system").agg(
         F.sum("rows").cast("bigint").alias("rows"), F.count("counterparty").alias("counterparties")
     )
@@ -200,9 +206,8 @@ def _out_of_order_in_batch(batch: DataFrame, newest_before: object) -> DataFrame
     the prefix up to a bucket's start, and a window inside each bucket gives
     the rest. No step puts the whole delivery in one task.
     """
-    rows = batch.where(F.col("loaded_at").isNotNull()).select(
-        "business_date", "loaded_at", F.date_trunc("minute", "loaded_at").alias("bucket")
-    )
+    stamped = batch.where(F.col("loaded_at").isNotNull()).withColumn("bucket", F.date_trunc("minute", "loaded_at"))
+    rows = stamped.groupBy("business_date", "loaded_at", "bucket").agg(F.count(F.lit(1)).alias("rows"))
     per_time = rows.groupBy("bucket", "loaded_at").agg(F.max("business_date").alias("newest"))
     per_bucket = per_time.groupBy("bucket").agg(F.max("newest").alias("bucket_newest"))
     before_bucket = per_bucket.select(
@@ -222,7 +227,7 @@ def _out_of_order_in_batch(batch: DataFrame, newest_before: object) -> DataFrame
     )
     late = rows.join(threshold, "loaded_at").where(F.col("business_date") < F.col("newest_before"))
     return late.groupBy("business_date").agg(
-        F.count(F.lit(1)).alias("rows"),
+        F.sum("rows").alias("rows"),
         F.max(F.datediff("newest_before", "business_date")).cast("int").alias("max_lag_days"),
         F.lit(None).cast("date").alias("newest_date"),
     )

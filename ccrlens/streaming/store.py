@@ -20,6 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 BATCH = "batch_id"
 UPTO = "upto_batch"
+# Batches after the newest base from which a new base is written.
+COMPACT_AFTER = 3
 
 
 def batch_path(store: str, batch_id: int) -> str:
@@ -76,19 +78,22 @@ def latest(spark: SparkSession, store: str, keys: Sequence[str]) -> DataFrame:
     return _newest(_current_versions(spark, store), keys)
 
 
-def compact(spark: SparkSession, store: str, keys: Sequence[str]) -> None:
+def compact(spark: SparkSession, store: str, keys: Sequence[str], after: int = COMPACT_AFTER) -> None:
     """Write every key's newest value as a base that later reads start from.
 
-    The base is written next to the store, under the last batch id it covers,
-    and nothing is deleted: readers take the newest base and only the batches
-    after it, so reading no longer grows with the age of the stream. Run it
-    between stream runs, over committed batches.
+    Nothing happens until ``after`` batches are newer than the last base. The new
+    base is written next to the store, under the last batch id it covers, and
+    nothing is deleted: readers take the newest base and only the batches after
+    it, so reading doesn't grow with the age of the stream. Run it between
+    stream runs, over committed batches.
     """
-    rows = _current_versions(spark, store)
-    upto = rows.agg(F.max(BATCH)).first()[0]
-    if upto is None:
+    try:
+        newest = versions(spark, store).agg(F.max(BATCH)).first()[0]
+    except AnalysisException:  # no batch has been stored yet
+        return
+    if newest is None or int(newest) - _base(spark, store)[1] < max(1, after):
         return
-    _newest(rows, keys).write.mode("overwrite").parquet(f"{base_path(store)}/{UPTO}={upto}")
+    _newest(_current_versions(spark, store), keys).write.mode("overwrite").parquet(f"{base_path(store)}/{UPTO}={newest}")
 
 
 def run_available(query: StreamingQuery) -> None:

@@ -10,8 +10,9 @@ import pytest
 from bags import assert_same_bag
 from conftest import data_dir
 
-from ccrlens.plans import capital, outputs, selection
+from ccrlens.plans import capital, extracts, outputs, selection
 from ccrlens.plans.context import ReportContext
+from ccrlens.sources.sinks import write_dataset
 from ccrlens.sources.workspace import run_folder
 
 
@@ -118,3 +119,37 @@ def test_rerun_skips_finished_outputs(spark, odd):
     again = {r["output_name"]: r["rows"] for r in outputs.run_daily(spark, odd, out).collect()}
     assert set(again) == set(outputs.DAILY_OUTPUTS)
     assert again["mtm"] == first["mtm"]
+
+
+def test_rerun_with_another_window_replaces_every_output(spark, odd):
+    out = run_folder(spark, "daily-window-test")
+    outputs.run_daily(spark, odd, out)
+    october = {r["output_name"]: r["rows"] for r in outputs.run_daily(spark, odd, out, window_name="october").collect()}
+    clean = outputs.run_daily(spark, odd, run_folder(spark, "daily-window-test"), window_name="october")
+    assert october == {r["output_name"]: r["rows"] for r in clean.collect()}
+    for name in outputs.DAILY_OUTPUTS:
+        assert outputs.read_output(spark, out, name).count() == october[name]
+
+
+def test_extract_is_saved_once_with_its_repeated_rows(spark, odd):
+    place = run_folder(spark, "extract-test")
+    rows = capital.extract_pd(spark, odd)
+    for _ in range(2):
+        stored = extracts.save_extract(rows, place, "pd")
+    assert stored.columns == rows.columns
+    assert_same_bag(stored.collect(), rows.collect(), "pd")
+
+
+def test_heavy_date_is_written_by_several_tasks(spark):
+    heavy = spark.range(400_000).selectExpr("date'2021-09-01' as business_date", "id", "uuid() as text")
+    light = spark.range(40).selectExpr("date_add(date'2021-10-01', cast(id as int)) as business_date", "id", "'x' as text")
+    place = run_folder(spark, "rebalance-test")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        write_dataset(heavy.union(light), place)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    files = spark.read.parquet(place).select("business_date", "_metadata.file_name").distinct().groupBy("business_date").count().collect()
+    counts = {r[0].isoformat(): r[1] for r in files}
+    assert counts.pop("2021-09-01") > 4
+    assert set(counts.values()) == {1}

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+
 from pyspark.sql import functions as F
 
-from ccrlens.plans import sketches
+from ccrlens.plans import capital, sketches
 from ccrlens.plans.context import OTC, ReportContext
 
 
@@ -14,7 +17,7 @@ def test_distinct_counterparties_within_sketch_error(spark, folder):
     exact = {r[0]: r[1] for r in rows.groupBy("business_date").agg(F.countDistinct("counterparty")).collect()}
     assert approx.keys() == exact.keys()
     for day, n in exact.items():
-        assert abs(approx[day] - n) <= max(1.0, 0.05 * n), day
+        assert abs(approx[day] - n) <= 0.05 * n, day
 
 
 def test_ead_quantiles_within_rank_error(spark, folder):
@@ -45,8 +48,23 @@ def test_heavy_counterparties_are_exact_shares(spark, folder):
         assert abs(out[k] - v) < 1e-12
 
 
-def test_outlier_scores_cover_every_movement_day(spark, folder):
-    scored = sketches.movement_outlier_model(spark, folder)
-    assert scored.where(F.col("score").isNotNull() & (F.col("score") < 0)).count() == 0
-    keys = scored.select("business_date", "counterparty")
-    assert keys.count() == keys.distinct().count()
+def test_outlier_capital_equals_history(spark, folder):
+    """Days after two snapshot days count each group once, like any other."""
+    scored = {(r[0], r[1]): r[2] for r in sketches.movement_outlier_model(spark, folder).select("business_date", "counterparty", "capital").collect()}
+    history = capital.otc_capital_history(spark, folder).groupBy("business_date", "counterparty").agg(F.sum("capital")).collect()
+    start = min(day for day, _ in scored)
+    expected = {(r[0], r[1]): r[2] for r in history if r[0] >= start}
+    assert scored.keys() == expected.keys()
+    for key, value in expected.items():
+        assert (scored[key] is None) == (value is None)
+        assert value is None or math.isclose(scored[key], value, rel_tol=1e-9, abs_tol=1e-6)
+
+
+def test_few_movements_are_outliers_and_a_jump_is_one(spark, folder):
+    flagged = sketches.movement_outlier_model(spark, folder).groupBy("business_date").agg(F.avg(F.col("is_outlier").cast("int"))).collect()
+    assert sum(share for _, share in flagged) / len(flagged) < 0.05
+    days = [dt.date(2021, 9, d) for d in (6, 7, 8, 9, 10, 13, 14)]
+    rows = [(day, f"made up {k}", 100.0 * k + j, 900.0 * k + j) for j, day in enumerate(days) for k in range(1, 30)]
+    rows[4 * 29 + 7] = (days[4], "made up 8", 8000.0, 7204.0)
+    scored = sketches.score_movements(spark.createDataFrame(rows, "business_date date, counterparty string, capital double, ead double"), days[1])
+    assert {(r.business_date, r.counterparty) for r in scored.collect() if r.is_outlier} == {(days[4], "made up 8"), (days[5], "made up 8")}
