@@ -9,9 +9,12 @@ tables union the two inputs first instead of joining them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ccrlens.config import Scope
 from ccrlens.functions.dates import is_midnight_utc, is_weekend, utc_date
 from ccrlens.operators import filters as flt
 from ccrlens.plans.context import CDS, OTC, ReportContext
@@ -107,19 +110,28 @@ def late_loaded_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _matched_name(scopes: Sequence[Scope]) -> Column:
+    """The excluded name that a counterparty's equals after trimming spaces and ignoring case; null for others."""
+    folded = F.lower(F.trim(F.col("counterparty")))
+    match = F.lit(None).cast("string")
+    for name in sorted({x for scope in scopes for x in scope.excluded_counterparties}, reverse=True):
+        match = F.when(folded == F.lit(name.strip().lower()), F.lit(name)).otherwise(match)
+    return match
+
+
+def is_name_variant(scopes: Sequence[Scope]) -> Column:
+    """Whether a counterparty is an excluded one in another spelling, which the scopes therefore let through."""
+    excluded = sorted({x for scope in scopes for x in scope.excluded_counterparties})
+    return F.coalesce(~F.col("counterparty").isin(excluded), F.lit(False)) & _matched_name(scopes).isNotNull()
+
+
 def excluded_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Names equal to an excluded name only after trimming spaces and ignoring case."""
     ctx = ReportContext.open(spark, folder)
     otc, cds = ctx.scope(OTC), ctx.scope(CDS)
-    excluded = sorted(set(otc.excluded_counterparties) | set(cds.excluded_counterparties))
-    folded = F.lower(F.trim(F.col("counterparty")))
-    match = F.lit(None).cast("string")
-    for name in reversed(excluded):
-        match = F.when(folded == F.lit(name.strip().lower()), F.lit(name)).otherwise(match)
-    rows = ctx.exposures().where(~F.col("counterparty").isin(excluded)).withColumn("matches_name", match)
+    rows = ctx.exposures().where(is_name_variant([otc, cds])).withColumn("matches_name", _matched_name([otc, cds]))
     return (
-        rows.where(F.col("matches_name").isNotNull())
-        .groupBy("counterparty", "matches_name")
+        rows.groupBy("counterparty", "matches_name")
         .agg(
             F.count(F.lit(1)).alias("rows"),
             _count_if(flt.in_scope(otc)).alias("otc_rows"),
