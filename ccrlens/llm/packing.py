@@ -20,7 +20,7 @@ from .words import mixed
 #: Tokens of a sequence.
 WINDOW = 4096
 #: Tokens or documents, whichever comes first, that share one inverted index.
-INDEX_TOKENS, INDEX_DOCUMENTS = 6_000_000, 4096
+INDEX_TOKENS, INDEX_DOCUMENTS = 4_000_000, 4096
 #: Terms of a seed document that are looked up: those that weigh most.
 QUERY_TERMS = 24
 #: Usual constants of the BM25 formula.
@@ -78,6 +78,7 @@ def term_statistics(encoded: DataFrame) -> tuple[np.ndarray, float]:
     """BM25's weight of every id and the mean length, over all documents. The size of the vocabulary bounds both."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder.cache_clear()  # all texts are encoded by now, so the worker's memory is free for other uses
         held, documents, tokens = np.zeros(1 << 16, np.int64), 0, 0
         for _, group in _groups(batches):
             held += np.bincount(term_counts(group)[1], minlength=1 << 16)
@@ -177,6 +178,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
     kinds, names = zip(*((x.type, x.name) for x in to_arrow_schema(StructType.fromDDL(schema))), strict=True)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder.cache_clear()
         packer = Packer(weight, mean, TaskContext.get().partitionId() << 40)
         for owners, documents in _groups(batches):
             order = list(packer.order(documents))
