@@ -26,6 +26,9 @@ QUERY_TERMS = 24
 #: Usual constants of the BM25 formula.
 K1, B = 1.2, 0.75
 
+#: doc_id, start, length, ids, doc_tokens, sequence_id, offset
+Piece = tuple[object, int, int, bytes, int, int, int]
+
 
 def encode_documents(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
     """(doc_id, ids, near, nearer): the 16-bit ids of each text and ``end``, and two minimum hashes that alike texts share."""
@@ -160,14 +163,29 @@ class Packer:
                 filled = (filled + len(documents[seed])) % WINDOW
 
 
+def in_powers_of_two(pieces: list[Piece]) -> Iterator[Piece]:
+    """The pieces of an unfinished window, cut anew into sequences whose lengths are powers of two and need no padding."""
+    left, offset, sequence = sum(piece[2] for piece in pieces), 0, pieces[0][5]
+    size = 1 << left.bit_length() - 1
+    for owner, start, length, ids, total, _, _ in pieces:
+        while length:
+            part = min(length, size - offset)
+            yield owner, start, part, ids[: 4 * part], total, sequence, offset
+            start, length, ids = start + part, length - part, ids[4 * part :]
+            left, offset = left - part, offset + part
+            if offset == size and left:
+                size, offset, sequence = 1 << left.bit_length() - 1, 0, sequence + 1
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
     """Pieces of documents in sequences of WINDOW tokens: (doc_id, start, length, ids, doc_tokens, sequence_id, offset).
 
     ``ids`` holds the piece's ids as little-endian unsigned 32-bit integers, and
     each document ends with the id ``end``. Documents are dealt into partitions
     by minimum hashes, so that alike ones meet. There, an inverted index of
-    bounded size finds the neighbours that fill up the window of each seed. Only
-    the last sequence of a partition can be shorter than WINDOW.
+    bounded size finds the neighbours that fill up the window of each seed. What
+    is left at the end of a partition makes shorter sequences, each as long as a
+    power of two.
 
     A null or empty text is the end id alone. Repeated rows are packed each, and
     rows without doc_id like any other. Other columns are ignored.
@@ -177,18 +195,29 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
     schema = f"doc_id {sql_type(docs, 'doc_id')}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     kinds, names = zip(*((x.type, x.name) for x in to_arrow_schema(StructType.fromDDL(schema))), strict=True)
 
+    def batch_of(pieces: list[Piece]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*pieces, strict=True), kinds, strict=True)], names)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder.cache_clear()
         packer = Packer(weight, mean, TaskContext.get().partitionId() << 40)
+        unfinished: list[Piece] = []
         for owners, documents in _groups(batches):
-            order = list(packer.order(documents))
-            for k in range(0, len(order), 256):
-                rows = [
-                    (owners[d], start, length, documents[d][start : start + length].astype("<u4").tobytes(), len(documents[d]), sequence, offset)
-                    for d in order[k : k + 256]
-                    for start, length, sequence, offset in packer.place(documents[d])
-                ]
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), kinds, strict=True)], names)
+            done: list[Piece] = []
+            for d in packer.order(documents):
+                for start, length, sequence, offset in packer.place(documents[d]):
+                    ids = documents[d][start : start + length].astype("<u4").tobytes()
+                    unfinished.append((owners[d], start, length, ids, len(documents[d]), sequence, offset))
+                    if offset + length == WINDOW:
+                        done += unfinished
+                        unfinished = []
+                    if len(done) >= 256:
+                        yield batch_of(done)
+                        done = []
+            if done:
+                yield batch_of(done)
+        if unfinished:
+            yield batch_of(list(in_powers_of_two(unfinished)))
 
     place = ["near", "nearer", "doc_id"]
     dealt = encoded.repartitionByRange(*place).sortWithinPartitions(*place, "ids")

@@ -36,7 +36,8 @@ def test_pieces_hold_all_tokens_without_gaps(spark):
         assert [offset for offset, _ in sorted(own)] == ends[:-1].tolist()
         sizes.append(int(ends[-1]))
     assert max(sizes) == WINDOW
-    assert sum(size < WINDOW for size in sizes) <= 8  # one for each partition
+    assert all(size & (size - 1) == 0 for size in sizes)  # powers of two need no padding
+    assert sizes.count(WINDOW) == sum(sizes) // WINDOW or sum(size < WINDOW for size in sizes) <= 8 * 12
     assert pack_documents(docs.limit(0), path, end=2).count() == 0
 
 
