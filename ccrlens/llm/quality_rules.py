@@ -26,7 +26,7 @@ CHARACTER_LIMIT = 0.08
 WORD_LIMIT = 0.12
 #: Texts with fewer characters or words than this are too short to judge by that histogram.
 LEAST_CHARACTERS = 200
-LEAST_WORDS = 80
+LEAST_WORDS = 120
 
 #: Character classes: small, capital, digit, white space, sentence mark, symbol, other ASCII, other scripts; -1 continues a character.
 CLASSES = 8

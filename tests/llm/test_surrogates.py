@@ -61,7 +61,8 @@ def test_no_two_names_share_a_surrogate():
 
 
 def test_rows(spark):
-    rows = [(1, TEXT, "x"), (1, TEXT, "x"), (None, CLEAN, "x"), (2, None, "x"), (3, "", None), (4, "word " * 100_000 + TEXT, "x"), (5, "9" * 100_000 + "@", "x")]
+    rows = [(1, TEXT, "x"), (1, TEXT, "x"), (None, CLEAN, "x"), (2, None, "x"), (3, "", None)]
+    rows += [(4, "word " * 100_000 + TEXT, "x"), (5, "9" * 100_000 + "@", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, surrogates string")
     found = replace_personal_data(docs, b"test").collect()
     assert [(r.doc_id, r.text) for r in found] == [(k, x if x is None else replaced(MADE, x)[0]) for k, x, _ in rows]

@@ -18,7 +18,8 @@ def expected(rows):
         payload, first = (html or "").encode(), firsts.get(html)
         again = page_id is not None and first is not None and first != page_id
         kind = "revisit" if again else "response"
-        found.append((page_id, url, kind, None if again else payload, len(payload), hashlib.sha256(payload).hexdigest(), first if again else None))
+        digest = hashlib.sha256(payload).hexdigest()
+        found.append((page_id, url, kind, None if again else payload, len(payload), digest, first if again else None))
     return Counter(found)
 
 
@@ -27,14 +28,16 @@ def test_pages_survive_the_round_trip(spark):
     rows = [(k, f"http://example.com/{k}?q=a%20b", f"<p>page {k}</p>" * (k % 40), "x") for k in range(300)]
     rows += [(1000 + k, "http://example.com/same", same, "x") for k in range(150)]
     rows += [(2000, None, None, "x"), (2001, "http://example.com/ü\r\nX: y", "short", None), (2002, "", "short", None)]
-    rows += [(2003, "u", "é\r\n\r\n日本" * 50_000, "x"), (None, "u", same, "x"), (None, None, None, None), (5, "again", same, "x"), (5, "again", same, "x")]
+    rows += [(2003, "u", "é\r\n\r\n日本" * 50_000, "x"), (None, "u", same, "x"), (None, None, None, None)]
+    rows += [(5, "again", same, "x"), (5, "again", same, "x")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, first string")
     folder = run_folder(spark, "warc-test")
     manifest = warc.write_archives(pages, folder, most=2000).collect()
     assert sum(r.records for r in manifest) == len(rows)
     assert len(manifest) > 8 and sorted(r.bytes for r in manifest)[len(manifest) // 2] < 4000
     found = warc.read_archives(spark, folder).collect()
-    assert Counter((r.page_id, r.url, r.record_type, r.payload and bytes(r.payload) if r.record_type == "revisit" else bytes(r.payload), *r[4:]) for r in found) == expected(rows)
+    plain = Counter((*r[:3], None if r.payload is None else bytes(r.payload), *r[4:]) for r in found)
+    assert plain == expected(rows)
 
 
 def test_same_pages_give_the_same_files(spark):
