@@ -16,7 +16,7 @@ import pyarrow as pa
 from .arrow_text import flat, pieces
 
 #: Pieces whose ids a worker keeps; beyond it the worker starts over, which costs time only.
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 1_250_000
 #: Pieces sent to the tokenizer at once.
 ENCODED_AT_ONCE = 10_000
 #: Bytes of text whose distinct pieces are looked up at once.
