@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
+from heapq import heappop, heappush
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -47,17 +48,21 @@ TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr
 _LISTED = {*TITLES, *sum(GIVEN_NAMES.values(), [])}
 
 _NAME = r"[^\W\d_a-z][^\W\d_]{1,39}"
+_LOCAL_PHONE = r"(?:\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4})"
+#: Another number behind spaces, where a phone number of free form ends.
+_NEXT_NUMBER = rf" +(?:\d{{4}}(?:(?: \d{{4}}){{3}}|(?:-\d{{4}}){{3}}|\d{{12}})|\d{{3}}-\d{{2}}-\d{{4}}|(?:\d{{1,3}}\.){{3}}\d{{1,3}}|{_LOCAL_PHONE})(?!\w)"
 PATTERNS = {
     "email": re.compile(r"(?<![\w.+-])[\w+-][\w.+-]{0,63}@[\w-]{1,63}(?:\.[\w-]{1,63})*\.[^\W\d_]{2,24}(?![\w-])"),
     "ip": re.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w)"),
     "card": re.compile(r"(?<!\w)(?:\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}|3[47]\d{13})(?!\w)"),
     "id_number": re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"),
-    "phone": re.compile(r"(?<![\w+])(?:\+\d[\d ().-]{6,18}\d|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}([ .-])\d{3}\1\d{4})(?!\w)"),
+    "phone": re.compile(rf"(?<![\w+])(?:\+\d{{1,3}}[ .-]?{_LOCAL_PHONE}|\+\d(?:(?!{_NEXT_NUMBER})[\d ().-]){{6,18}}\d|{_LOCAL_PHONE})(?!\w)"),
     "account": re.compile(r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"),
     "name": re.compile(rf"(?<!\w)(?:(?:{'|'.join(TITLES)})\.? {_NAME}(?: {_NAME}){{0,2}}|(?:{'|'.join(sum(GIVEN_NAMES.values(), []))})(?: {_NAME}){{1,2}})(?!\w)"),
 }
 #: Every number that could be personal lies in such a run, which is found much faster than its kind.
-_DIGITS = re.compile(r"[+(]?\d[\d ().+-]{6,40}")
+_DIGITS = re.compile(r"[+(]?\d[\d ().+-]{6,}")
+_ORDER = list(PATTERNS)
 
 
 class Surrogates:
@@ -182,17 +187,24 @@ _MAKERS = {
 
 def entities(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of the personal data in a text, in order and without overlaps."""
-    found = [("email", *m.span()) for m in PATTERNS["email"].finditer(text)] if "@" in text else []
+    ahead: list[tuple[int, int, int, int]] = []
+
+    def look(kind: str, start: int, limit: int) -> None:
+        if m := PATTERNS[kind].search(text, start, limit):
+            heappush(ahead, (m.start(), _ORDER.index(kind), m.end(), limit))
+
+    for kind in ("email", "account", "name") if "@" in text else ("account", "name"):
+        look(kind, 0, len(text))
     for run in _DIGITS.finditer(text):
         for kind in ("ip", "card", "id_number", "phone"):
-            found += [(kind, *m.span()) for m in PATTERNS[kind].finditer(text, run.start(), min(len(text), run.end() + 2))]
-    for kind in ("account", "name"):
-        found += [(kind, *m.span()) for m in PATTERNS[kind].finditer(text)]
-    order, end, kept = list(PATTERNS), 0, []
-    for kind, start, stop in sorted(found, key=lambda x: (x[1], order.index(x[0]))):
+            look(kind, run.start(), min(len(text), run.end() + 2))
+    end, kept = 0, []
+    while ahead:
+        start, k, stop, limit = heappop(ahead)
         if start >= end:
-            kept.append((kind, start, stop))
+            kept.append((_ORDER[k], start, stop))
             end = stop
+        look(_ORDER[k], end, limit)  # what overlaps the last one may hide another behind it
     return kept
 
 

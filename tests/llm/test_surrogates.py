@@ -34,6 +34,17 @@ def test_kinds_found():
     assert replaced(MADE, CLEAN) == (CLEAN, [])
 
 
+@pytest.mark.parametrize("gap", [" ", " " * 3, " " * 45])
+def test_long_lists_and_padded_columns_of_numbers(gap):
+    phones = [("phone", f"555-{k}-4567") for k in range(123, 163)]
+    cards = [("card", f"4539 5787 6362 {k}") for k in range(1486, 1526)]
+    ips = [("ip", f"233.233.171.{k}") for k in range(40)]
+    mixed = [("phone", "+49 30 1234567"), *cards[:1], ("phone", "555 123 4567"), *cards[1:2], ("id_number", "123-45-6789"), *ips[:1], ("phone", "+1 555 123 4567"), *phones[:1]]
+    for numbers in (phones, cards, ips, mixed * 5):
+        text = gap.join(x for _, x in numbers)
+        assert [(kind, text[a:b]) for kind, a, b in entities(text)] == numbers
+
+
 def test_surrogates_keep_form_gender_and_identity():
     text, spans = replaced(MADE, TEXT)
     new = [text[x["start"] : x["end"]] for x in spans]
