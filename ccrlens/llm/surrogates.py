@@ -39,14 +39,22 @@ def _alphabet(c: str) -> str:
 
 #: Given names by gender; a surrogate comes from the same list.
 GIVEN_NAMES = {
-    "female": "Alice Anna Carmen Catherine Charlotte Claire Elena Elizabeth Emma Greta Hannah Isabel Jane Julia Laura Lucia Maria Marie Mary Nora Olivia Sarah Sofia Sophie Susan".split(),
-    "male": "Alexander Antonio Carlos Charles Daniel David Felix Francisco Hans James Jean John Juan Karl Louis Lukas Martin Michael Paul Peter Pierre Robert Thomas Walter William".split(),
+    "female": "Agnieszka Aisha Alice Amina Ananya Andrea Angela Anita Anna Anne Annika Astrid Ayşe Barbara Beatriz Birgit Camille Carmen Carolina Caroline Catherine Charlotte Chiara Chloé Christina Christine Claire Claudia Deborah Deepika Diana Dorothy Ekaterina Elena Elizabeth Emily Emma Esther Eva Fatima Fatma Fiona Francesca Gabriela Giulia Greta Hanna Hannah Helen Helena Ingrid Irina Isabel Isabella Jane Jennifer Jessica Joanna Johanna Julia Karen Katarzyna Katharina Kathleen Kavita Khadija Kimberly Larisa Laura Leila Linda Lisa Lucia Magdalena Margaret Maria María Mariam Marie Marta Martina Mary Mei Melissa Michelle Monika Nadia Natalia Natasha Neha Nicole Nora Olga Olivia Pamela Patricia Petra Pooja Priya Rachel Rebecca Sabine Samantha Sandra Sara Sarah Shreya Sofia Sophia Sophie Stephanie Susan Svetlana Tatiana Teresa Ursula Valentina Vanessa Wanjiru Yasmin Yuki Zainab Zeynep".split(),
+    "male": "Abdul Abdullah Adam Ahmed Alejandro Alessandro Alexander Ali Amit Anders Andreas Andrew Andrzej Anthony Antonio Arjun Arthur Benjamin Brian Carlos Charles Chinedu Christian Christopher Daniel David Diego Dmitri Dominik Donald Edward Emmanuel Enrique Erik Fabian Felix Fernando Florian François Francisco Frederik George Giovanni Giuseppe Gregory Hans Hassan Henrik Henry Hiroshi Hussein Ibrahim Igor Ivan Jacob Jakub James Jan Javier Jean Jeffrey Jens Johannes John Jonathan Jorge José Joseph Joshua Juan Jürgen Karim Karl Kenji Kenneth Kevin Klaus Krzysztof Kwame Lars Laurent Leonardo Louis Lukas Luis Mahmoud Marco Martin Matthew Michael Miguel Mikhail Mohamed Mohammed Muhammad Mustafa Nicholas Nicolas Nikolai Oleg Oliver Omar Oscar Pablo Patrick Paul Pedro Peter Philippe Pierre Piotr Rafael Rahul Raj Rajesh Ravi Ricardo Richard Robert Ronald Samuel Sanjay Sebastian Sergei Stefan Stephen Steven Sven Takashi Thomas Timothy Tomasz Vijay Vikram Vladimir Walter Wei William Wolfgang Yusuf".split(),
 }
 #: Forms of address, by which an unlisted name's gender is told.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
 
 _LISTED = {*TITLES, *sum(GIVEN_NAMES.values(), [])}
 
+#: Words that often follow a name with a capital letter, as the next sentence does, and are no part of it.
+_NO_NAMES = set(
+    "A About After All Also Although An And Are As At Because Before But By Can Did Do Does During For From Had Has Have He Her His How However I If In Is It Its "
+    "May Meanwhile My No Not Now Of On Or Our She Since So Some Than That The Their Then There These They This Those Through To Today Under Until Was We Were What "
+    "When Where Which While Who Why Will With Would You Your "
+    "Aber Als Am Auch Auf Das Der Die Dies Ein Eine Er Es Für Ich Ihr Im Ist Mit Nach Sie Und Von Wenn Wir Zu "
+    "Au Ce Dans Des Du Elle En Est Et Il Je La Le Les Nous Pour Un Une Vous Con De El Ella Ellos Las Lo Los Para Pero Por Que Se Su Una Y".split()
+)
 _NAME = r"[^\W\d_a-z][^\W\d_]{1,39}"
 _LOCAL_PHONE = r"(?:\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4})"
 #: Another number behind spaces, where a phone number of free form ends.
@@ -58,11 +66,12 @@ PATTERNS = {
     "id_number": re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"),
     "phone": re.compile(rf"(?<![\w+])(?:\+\d{{1,3}}[ .-]?{_LOCAL_PHONE}|\+\d(?:(?!{_NEXT_NUMBER})[\d ().-]){{6,18}}\d|{_LOCAL_PHONE})(?!\w)"),
     "account": re.compile(r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"),
-    "name": re.compile(rf"(?<!\w)(?:(?:{'|'.join(TITLES)})\.? {_NAME}(?: {_NAME}){{0,2}}|(?:{'|'.join(sum(GIVEN_NAMES.values(), []))})(?: {_NAME}){{1,2}})(?!\w)"),
+    "name": re.compile(rf"(?<!\w)(?=[^\W\d_a-z])(?:(?:{'|'.join(TITLES)})\.? {_NAME}(?: {_NAME}){{0,2}}|(?:{'|'.join(sum(GIVEN_NAMES.values(), []))})(?: {_NAME}){{1,2}})(?!\w)"),
 }
 #: Every number that could be personal lies in such a run, which is found much faster than its kind.
 _DIGITS = re.compile(r"[+(]?\d[\d ().+-]{6,}")
 _ORDER = list(PATTERNS)
+_CAPITAL_WORD = re.compile(rf"(?<!\w){_NAME}(?!\w)")
 
 
 class Surrogates:
@@ -186,7 +195,10 @@ _MAKERS = {
 
 
 def entities(text: str) -> list[tuple[str, int, int]]:
-    """(kind, start, end) of the personal data in a text, in order and without overlaps."""
+    """(kind, start, end) of the personal data in a text, in order and without overlaps.
+
+    Once a person is named in full or with a title, each part of the name counts wherever the text holds it.
+    """
     ahead: list[tuple[int, int, int, int]] = []
 
     def look(kind: str, start: int, limit: int) -> None:
@@ -205,7 +217,21 @@ def entities(text: str) -> list[tuple[str, int, int]]:
             kept.append((_ORDER[k], start, stop))
             end = stop
         look(_ORDER[k], end, limit)  # what overlaps the last one may hide another behind it
-    return kept
+    return _with_mentions(text, kept)
+
+
+def _with_mentions(text: str, found: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """``found`` and, between its spans, the single words that are part of a name among them."""
+    parts = {word for kind, start, stop in found if kind == "name" for word in text[start:stop].split(" ")}
+    parts -= {word for word in parts if word.rstrip(".") in TITLES or word in _NO_NAMES}
+    if not parts:
+        return found
+    kept, end = [], 0
+    for span in [*found, ("", len(text), len(text))]:
+        kept += [("name", *m.span()) for m in _CAPITAL_WORD.finditer(text, end, span[1]) if m[0] in parts]
+        kept.append(span)
+        end = span[2]
+    return kept[:-1]
 
 
 def replaced(made: Surrogates, text: str) -> tuple[str, list[dict[str, object]]]:

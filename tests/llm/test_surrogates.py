@@ -45,6 +45,16 @@ def test_long_lists_and_padded_columns_of_numbers(gap):
         assert [(kind, text[a:b]) for kind, a, b in entities(text)] == numbers
 
 
+def test_parts_of_a_name_are_replaced_alike_wherever_they_stand():
+    text = "Schmidt left. Then Anna Schmidt and Priya Patel met Mr Weber. The end: Anna's car, Patel, WEBER and Weber; Schmidtchen The Annas"
+    new, spans = replaced(MADE, text)
+    assert [text[a:b] for _, a, b in entities(text)] == ["Schmidt", "Anna Schmidt", "Priya Patel", "Mr Weber", "Anna", "Patel", "Weber"]
+    early, anna, priya, weber, *later = [new[x["start"] : x["end"]] for x in spans]
+    assert [early, *later] == [anna.split()[1], anna.split()[0], priya.split()[1], weber.split()[1]]
+    text = "Mary The cat sat. The cat and Mary left."
+    assert [text[a:b] for _, a, b in entities(text)] == ["Mary The", "Mary"]
+
+
 def test_surrogates_keep_form_gender_and_identity():
     text, spans = replaced(MADE, TEXT)
     new = [text[x["start"] : x["end"]] for x in spans]
