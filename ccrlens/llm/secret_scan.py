@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from .tables import sql_type, table
 
-#: Characters on either side of an identifier within which its secret and endpoint are looked for.
+#: Most characters between an identifier and its secret or endpoint.
 SCOPE = 200
 #: Kinds in the order in which spans with the same start are listed; the first three are reported wherever they stand.
 KINDS = ["assign", "access", "hex", "identifier", "weak_secret", "endpoint"]
@@ -23,15 +23,15 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 #: Who logs in: the name of a user, client or account, given as a setting.
 _IDENTIFIER = re.compile(
-    r"""(?<![A-Z0-9])(?:user(?:_?name)?|login|client_?id|account_?(?:id|name)|access_?key_?id)["']?\x20*[:=]\x20*["']?[\w.@-]{3,64}""",
+    r"""(?<![A-Z0-9])(?:user(?:_?name)?|login|client_?id|account_?(?:id|name)|access_?key_?id)["']?\x20*[:=]\x20*["']?[\w.@-]{3,}""",
     re.ASCII | re.IGNORECASE,
 )
 #: What could be a secret: a short value given as one, or a run of characters that no word has.
 _SHORT = re.compile(r"""(?<![A-Z0-9])(?:pass(?:word|wd|phrase)?|pwd|pin|secret|token|key)["']?\x20*[:=]\x20*["']?[^\s"']{4,}""", re.ASCII | re.IGNORECASE)
-_RANDOM = re.compile(r"(?<![\w+/=-])(?=[\w+/=-]*\d)(?=[\w+/=-]*[A-Z])(?=[\w+/=-]*[a-z])[\w+/=-]{20,128}(?![\w+/=-])", re.ASCII)
+_RANDOM = re.compile(r"(?<![\w+/=-])(?=[\w+/=-]*\d)(?=[\w+/=-]*[A-Z])(?=[\w+/=-]*[a-z])[\w+/=-]{20,}(?![\w+/=-])", re.ASCII)
 #: Where to log in: an address with a scheme, a host given as a setting, or a host with a port.
 _ENDPOINT = re.compile(
-    r"""(?<![\w.-])(?:[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]{3,200}|(?:host|server|endpoint|url)["']?\x20*[:=]\x20*["']?[\w.:/-]{3,200}|[\w-]{1,63}(?:\.[\w-]{1,63}){1,8}:\d{2,5})""",
+    r"""(?<![\w.-])(?:[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]{3,}|(?:host|server|endpoint|url)["']?\x20*[:=]\x20*["']?[\w.:/-]{3,}|[\w-]+(?:\.[\w-]+)+:\d{2,})""",
     re.ASCII | re.IGNORECASE,
 )
 
@@ -50,29 +50,32 @@ def base_spans(text: str) -> list[Span]:
 def linked_spans(text: str, base: list[Span]) -> list[Span]:
     """Weak parts of credentials within SCOPE of an identifier that has its secret there too.
 
-    Identifiers are joined with the secrets, weak or not, whose span lies in
-    their scope; endpoints in the scope of such a pair are reported with it.
+    Each kind of part is searched once in the whole text, so that every span is
+    whole however far it reaches. Identifiers are then joined by distance with
+    the secrets, weak or not; endpoints near such a pair are reported with it.
     """
     named = [("identifier", *m.span()) for m in _IDENTIFIER.finditer(text)] if "=" in text or ":" in text else []
-    strong = sorted((start, end) for kind, start, end in base if kind != "access")
+    identifiers = [*named, *(x for x in base if x[0] == "access")]
+    if not identifiers:
+        return []
+    strong = [sorted((start, end) for kind, start, end in base if kind == k) for k in ("assign", "hex")]
+    short, random, endpoints = ([m.span() for m in p.finditer(text)] for p in (_SHORT, _RANDOM, _ENDPOINT))
+    weak = [[x for x in spans if not any(_near(k, *x, -1) for k in strong)] for spans in (short, random)]
     found: set[Span] = set()
-    for identifier in [*named, *(x for x in base if x[0] == "access")]:
+    for identifier in identifiers:
         _, start, end = identifier
-        low, high = max(0, start - SCOPE), min(len(text), end + SCOPE)
-        apart = [(m.start(), m.end()) for p in (_SHORT, _RANDOM) for m in p.finditer(text, low, high)]
-        weak = {("weak_secret", a, b) for a, b in apart if (b <= start or a >= end) and not _touches(strong, a, b)}
-        near = bisect_left(strong, (low, 0))
-        if weak or near < len(strong) and strong[near][1] <= high:
-            found |= weak | {("endpoint", *m.span()) for m in _ENDPOINT.finditer(text, low, high)}
+        apart = {("weak_secret", a, b) for spans in weak for a, b in _near(spans, start, end, SCOPE) if b <= start or a >= end}
+        if apart or any(_near(spans, start, end, SCOPE) for spans in strong):
+            found |= apart | {("endpoint", *x) for x in _near(endpoints, start, end, SCOPE)}
             if identifier[0] == "identifier":
                 found.add(identifier)
     return sorted(found)
 
 
-def _touches(spans: list[tuple[int, int]], start: int, end: int) -> bool:
-    """Whether one of the sorted spans overlaps [start, end)."""
-    k = bisect_left(spans, (end, 0))
-    return any(b > start for _, b in spans[max(0, k - 2) : k])
+def _near(spans: list[tuple[int, int]], start: int, end: int, distance: int) -> list[tuple[int, int]]:
+    """Those of the sorted, disjoint spans with at most ``distance`` characters between them and [start, end); -1 asks for an overlap."""
+    first = bisect_left(spans, start - distance, key=lambda x: x[1])
+    return spans[first : bisect_right(spans, end + distance, key=lambda x: x[0])]
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
