@@ -10,6 +10,7 @@ candidates, whose edit distance is then computed exactly.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,33 +25,70 @@ from .words import LETTERS, mixed, shingles, words
 EDITS = 0.2
 #: Items with fewer words cannot be told from chance and are left out.
 LEAST_WORDS = 8
-#: Walks per window, and steps sampled from each.
-REPETITIONS, SAMPLED = 24, 3
-#: Items matched in one pass over the documents; more items take more passes.
-ITEMS_PER_PASS = 20_000
-#: Windows walked at once.
-WINDOWS = 8192
+#: Share of the passages with as many edits as allowed that are found, whatever their length.
+RECALL = 0.98
+#: Walks per window at least; long items take more.
+LEAST_WALKS = 24
+#: Steps sampled from each walk.
+SAMPLED = 3
+#: Items and their characters matched in one pass over the documents; more take more passes.
+ITEMS_PER_PASS, CHARACTERS_PER_PASS = 20_000, 10_000_000
+#: Walks taken at once.
+WALKS = 200_000
 #: Candidate pairs whose edit distances are computed at once.
 PAIRS = 4096
 #: Items whose lengths differ by less than this factor share one window size.
 SIZE_STEP = 1.3
 
 
-def walk(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, steps: int) -> np.ndarray:
-    """Keys (repetition, window) of the windows that begin at ``starts``; past ``ends`` a walk reads blanks."""
+def _steps(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, steps: int, repetitions: int) -> Iterator[np.ndarray]:
+    """The words (repetition, window) that the walks read in each step; past ``ends`` they read blanks."""
     random = np.random.default_rng(steps)
-    factors = random.integers(0, 1 << 63, (steps, REPETITIONS, 1), np.uint64) * np.uint64(2) + np.uint64(1)
-    sampled = np.zeros((steps, REPETITIONS), bool)
-    for k in range(REPETITIONS):
-        sampled[random.choice(steps, SAMPLED, replace=False), k] = True
-    at = np.repeat(starts[None, :], REPETITIONS, 0)
-    keys = np.zeros(at.shape, np.uint64)
-    for step in range(steps):
+    at = np.repeat(starts[None, :], repetitions, 0)
+    for _ in range(steps):
         word = np.where(at < ends, values[np.minimum(at, len(values) - 1)], np.uint64(0))
-        own = sampled[step]
+        yield word
+        factors = random.integers(0, 1 << 63, (repetitions, 1), np.uint64) * np.uint64(2) + np.uint64(1)
+        at += ((word * factors) >> np.uint64(63)).astype(np.int64)
+
+
+def walk(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, steps: int, repetitions: int) -> np.ndarray:
+    """Keys (repetition, window) of the windows that begin at ``starts``."""
+    random = np.random.default_rng([steps, repetitions])
+    sampled = np.zeros((steps, repetitions), bool)
+    for k in range(repetitions):
+        sampled[random.choice(steps, SAMPLED, replace=False), k] = True
+    keys = np.zeros((repetitions, len(starts)), np.uint64)
+    for own, word in zip(sampled, _steps(values, starts, ends, steps, repetitions), strict=True):
         keys[own] = mixed(keys[own] * np.uint64(3) + word[own] + np.uint64(1))
-        at += ((word * factors[step]) >> np.uint64(63)).astype(np.int64)
-    return mixed(keys ^ np.arange(REPETITIONS, dtype=np.uint64)[:, None])
+    return mixed(keys ^ np.arange(repetitions, dtype=np.uint64)[:, None])
+
+
+@lru_cache(maxsize=1024)
+def repetitions(size: int) -> int:
+    """Walks that find RECALL of the passages of ``size`` words with all the edits allowed.
+
+    Random passages are edited at random places, one word replaced, added or left
+    out each time. How often their walks agree gives the chance of an equal key.
+    """
+    random, passages, walks = np.random.default_rng(size), 200, 100
+    texts = []
+    for _ in range(passages):
+        item, new, following = (random.integers(1, 1 << 63, size, np.uint64) for _ in range(3))
+        copy = [[word] for word in item]
+        for place in random.choice(size, int(EDITS * size), replace=False):
+            copy[place] = ([new[place]], [new[place], item[place]], [])[random.integers(3)]
+        texts += [item, np.array([*sum(copy, []), *following], np.uint64)]
+    sizes = np.array([len(x) for x in texts])
+    ends = np.cumsum(sizes)
+    agreed = np.zeros((walks, passages))
+    for word in _steps(np.concatenate(texts), ends - sizes, ends, 2 * size, walks):
+        agreed += word[:, ::2] == word[:, 1::2]
+    chance = np.prod([np.maximum(agreed - k, 0) / (2 * size - k) for k in range(SAMPLED)], axis=0).mean(0)
+    count = LEAST_WALKS
+    while (1 - (1 - chance) ** count).mean() < RECALL:
+        count += 1 + count // 50
+    return count
 
 
 def edit_distances(items: np.ndarray, sizes: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,11 +127,12 @@ class ItemIndex:
             own = long[size[long] == k]
             edits = (EDITS * count[own]).astype(int)
             steps = 2 * int(count[own].min())
-            keys = walk(found, ends[own] - count[own], ends[own], steps)
+            walks = repetitions(steps // 2)
+            keys = walk(found, ends[own] - count[own], ends[own], steps, walks)
             order = np.argsort(keys, axis=None, kind="stable")
             # A text within the edits keeps so many of the item's three-word runs.
             shared, width = int((count[own] - 2 - 3 * edits).min()), int((count[own] + edits).max())
-            self.groups.append((steps, max(shared, 1), width, keys.ravel()[order], np.tile(own, REPETITIONS)[order]))
+            self.groups.append((steps, walks, max(shared, 1), width, keys.ravel()[order], np.tile(own, walks)[order]))
         runs, first = shingles(found, rows, 3)
         self.runs = np.unique(runs[count[rows[first]] >= LEAST_WORDS])
         self.maybe = np.zeros(1 << 20, bool)
@@ -113,11 +152,12 @@ class ItemIndex:
         shared = np.cumsum(shared)
         last = np.searchsorted(rows, rows, "right") if shared[-1] else rows
         done: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for steps, least, width, keys, owners in self.groups:
+        for steps, walks, least, width, keys, owners in self.groups:
             windows = np.flatnonzero(shared[np.minimum(np.arange(len(found)) + width, len(found))] - shared[:-1] >= least)
-            for k in range(0, len(windows), WINDOWS):
-                part = windows[k : k + WINDOWS]
-                own = walk(found, part, last[part], steps)
+            at_once = max(1, WALKS // walks)
+            for k in range(0, len(windows), at_once):
+                part = windows[k : k + at_once]
+                own = walk(found, part, last[part], steps, walks)
                 low, high = np.searchsorted(keys, own, "left"), np.searchsorted(keys, own, "right")
                 pairs = [np.zeros(0, np.int64)]
                 while (more := low < high).any():
@@ -152,7 +192,8 @@ class ItemIndex:
 def _passes(benchmark: DataFrame) -> Iterator[ItemIndex]:
     """Indexes of bounded size that together hold every item."""
     items = benchmark.select("item_id", F.col("text").cast("string"))
-    parts = 1 + items.count() // ITEMS_PER_PASS
+    count, characters = items.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    parts = 1 + max(count // ITEMS_PER_PASS, characters // CHARACTERS_PER_PASS)
     for k in range(parts):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k)
         yield ItemIndex([tuple(r) for r in part.collect()])

@@ -3,8 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
-from ccrlens.llm.decontaminate import EDITS, drop_leaking, edit_distances, find_leaks
+from ccrlens.llm.decontaminate import EDITS, ItemIndex, drop_leaking, edit_distances, find_leaks
 
 
 def invented(pick, size):
@@ -31,6 +33,20 @@ def test_edit_distances_equal_the_textbook_table():
     assert found.tolist() == [plain_distance(a[:n].tolist(), b.tolist()) for a, n, b in zip(items, sizes, texts, strict=True)]
 
 
+@pytest.mark.parametrize("size", [30, 300])
+def test_long_passages_are_found_with_all_edits_allowed(size):
+    pick = random.Random(size)
+    items, texts = [invented(pick, size) for _ in range(20)], []
+    for item in items:
+        passage = [[word] for word in item]
+        for place in pick.sample(range(size), int(EDITS * size)):
+            passage[place] = pick.choice([["changed"], ["added", item[place]], []])
+        texts.append(" ".join([*invented(pick, 50), *sum(passage, []), *invented(pick, 50)]))
+    index = ItemIndex([(k, " ".join(item)) for k, item in enumerate(items)])
+    found = {(row, item) for row, item, *_ in index.matches(pa.array(texts))}
+    assert found <= {(k, k) for k in range(20)} and len(found) >= 18
+
+
 def test_exact_and_edited_passages(spark):
     pick = random.Random(5)
     items = {k: invented(pick, pick.randint(10, 70)) for k in range(60)}
