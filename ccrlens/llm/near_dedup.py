@@ -30,10 +30,10 @@ SIMILARITY = 0.8
 BANDS, ROWS = 21, 6
 #: All coordinates of a signature; the bands use the first of them.
 COORDINATES = 256
-#: Share of equal coordinates from which two texts are linked: two standard errors below SIMILARITY.
-LEAST_AGREEMENT = 0.75
-#: Members of a bucket that one task compares with one another.
-BLOCK_MEMBERS = 2000
+#: Shares of equal coordinates between which the exact similarity decides: four standard errors around SIMILARITY.
+DOUBTFUL, SURE = 0.7, 0.9
+#: Members of a bucket, and their elements, that one task compares with one another.
+BLOCK_MEMBERS, BLOCK_ELEMENTS = 2000, 4_000_000
 #: Darts expected in a text; every coordinate gets one in all but one text of fifty, which throws more.
 DARTS = COORDINATES * (np.log(COORDINATES) + 4)
 
@@ -84,40 +84,84 @@ def _fixed(values: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(width), len(values), [None, pa.py_buffer(np.ascontiguousarray(values))]).cast(pa.binary())
 
 
+def _contents(elements: np.ndarray, owner: np.ndarray, texts: int) -> pa.Array:
+    """A hash of all the weighted elements of each text."""
+    content = np.zeros((texts, 2), np.uint64)
+    for k in range(2):
+        np.add.at(content[:, k], owner, mixed(elements + np.uint64(k + 1)))
+    return _fixed(content)
+
+
 def sketches(docs: DataFrame) -> DataFrame:
-    """(doc_id, content, signature, bands) of each row; texts with the same weighted elements have the same content."""
+    """(doc_id, content, weight, signature, bands) of each row; texts with the same weighted elements have the same content."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1):
                 elements, owner = weighted_elements(*flat(part.column(1)))
                 found = signatures(elements, owner, len(part))
-                content = np.zeros((len(part), 2), np.uint64)
-                for k in range(2):
-                    np.add.at(content[:, k], owner, mixed(elements + np.uint64(k + 1)))
                 bands = np.zeros((len(part), BANDS), np.uint64)
                 for k in range(ROWS):
                     bands = mixed(bands * np.uint64(3) + found[:, k : BANDS * ROWS : ROWS])
                 bands = mixed(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
                 bands = pa.ListArray.from_arrays(np.arange(len(part) + 1, dtype=np.int32) * BANDS, bands.ravel())
-                columns = [part.column(0), _fixed(content), _fixed((found & np.uint64(0xFF)).astype(np.uint8)), bands]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "content", "signature", "bands"])
+                weight = pa.array(np.bincount(owner, minlength=len(part)), pa.int64())
+                columns = [part.column(0), _contents(elements, owner, len(part)), weight, _fixed((found & np.uint64(0xFF)).astype(np.uint8)), bands]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "content", "weight", "signature", "bands"])
 
-    schema = f"doc_id {sql_type(docs, 'doc_id')}, content binary, signature binary, bands array<long>"
+    schema = f"doc_id {sql_type(docs, 'doc_id')}, content binary, weight long, signature binary, bands array<long>"
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(sketch, schema)
 
 
+def _with_elements(nodes: DataFrame, docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(node, signature, elements) of the ``wanted`` nodes, whose elements are taken from their texts again."""
+
+    def list_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 1):
+                elements, owner = weighted_elements(*flat(part.column(1)))
+                ends = np.cumsum(np.bincount(owner, minlength=len(part)))
+                own = np.split(elements[np.argsort(owner, kind="stable")], ends[:-1])
+                columns = [part.column(0), _contents(elements, owner, len(part)), pa.array([x.tobytes() for x in own], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["node", "content", "elements"])
+
+    texts = docs.select(F.col("doc_id").alias("node"), F.col("text").cast("string")).join(wanted.distinct(), "node", "left_semi")
+    listed = texts.mapInArrow(list_elements, "node long, content binary, elements binary").dropDuplicates(["node", "content"])
+    return stored(nodes.select("node", "content", "signature").join(listed, ["node", "content"]).drop("content"), "elements")
+
+
 def agreement(pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose signatures agree in enough coordinates."""
+    """The pairs (a, b) whose signatures agree in enough coordinates, and whether so many do that they are ``sure``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, COORDINATES) for k in (2, 3))
-            close = (left == right).mean(1) >= LEAST_AGREEMENT if len(batch) else np.zeros(0, bool)
-            yield pa.RecordBatch.from_arrays([batch.column(k).filter(pa.array(close)) for k in (0, 1)], ["a", "b"])
+            agreed = (left == right).mean(1) if len(batch) else np.zeros(0)
+            columns = [batch.column(0), batch.column(1), pa.array(agreed >= SURE)]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "sure"]).filter(pa.array(agreed >= DOUBTFUL))
+
+    return pairs.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long, sure boolean")
+
+
+def _similar(pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose elements, ``left`` and ``right``, have at least SIMILARITY."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            close = []
+            for values in zip(batch.column(2), batch.column(3), strict=True):
+                left, right = (np.frombuffer(x.as_py(), np.uint64) for x in values)
+                shared = len(np.intersect1d(left, right, assume_unique=True))
+                close.append(shared / max(1, len(left) + len(right) - shared) >= SIMILARITY)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(close, pa.bool_()))
+
+    return pairs.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
+
 
-    kind = sql_type(pairs, "a")
-    return pairs.select("a", "b", "left", "right").mapInArrow(compare, f"a {kind}, b {kind}")
+def _both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
+    """The pairs (a, b) with a column of each node as ``left`` and ``right``."""
+    left, right = (values.select(F.col("node").alias(k), F.col(column).alias(v)) for k, v in (("a", "left"), ("b", "right")))
+    return pairs.join(left, "a").join(right, "b")
 
 
 def _star_pairs(keyed: DataFrame) -> DataFrame:
@@ -134,37 +178,51 @@ def _split_buckets(keyed: DataFrame, roots: DataFrame) -> DataFrame:
     its own, so that no group outgrows a task and every two members meet.
     """
     placed = keyed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    open_ = placed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("size"))
-    blocks = F.ceil(F.col("size") / BLOCK_MEMBERS)
+    open_ = placed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("size"), F.sum("weight").alias("weight"))
+    blocks = F.ceil(F.greatest(F.col("size") / BLOCK_MEMBERS, F.col("weight") / BLOCK_ELEMENTS))
     open_ = open_.where("least < most").select("key", blocks.alias("blocks"))
     dealt = placed.join(open_, "key").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return dealt.select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "root")
 
 
-def _links_within(groups: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Links (a, b) between components whose members agree, at most one for each two components of a group."""
+def _links_within(groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) that join all components of a group which have near copies in one another."""
 
     def compare(group: pa.Table) -> pa.Table:
         roots = group.column("root").to_numpy()
         values = np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint8).reshape(-1, COORDINATES)
-        found: set[tuple[int, int]] = set()
+        elements = [np.frombuffer(x, np.uint64) for x in group.column("elements").to_pylist()]
+        sizes = np.array([len(x) for x in elements])
+        distinct, places = np.unique(np.concatenate(elements), return_inverse=True)
+        places, held = np.split(places, np.cumsum(sizes)[:-1]), np.zeros(len(distinct), bool)
+        joined, found = roots.copy(), []
         for k in range(len(roots) - 1):
-            other = np.flatnonzero(roots[k + 1 :] != roots[k]) + k + 1
-            close = other[(values[other] == values[k]).mean(1) >= LEAST_AGREEMENT]
-            found.update((min(int(roots[k]), int(r)), max(int(roots[k]), int(r))) for r in np.unique(roots[close]))
-        a, b = zip(*sorted(found), strict=True) if found else ((), ())
+            other = np.flatnonzero(joined[k + 1 :] != joined[k]) + k + 1
+            agreed = (values[other] == values[k]).mean(1)
+            near = other[agreed >= SURE]
+            doubtful = other[(agreed >= DOUBTFUL) & ~np.isin(joined[other], joined[near])]
+            if len(doubtful):
+                held[places[k]] = True
+                shared = np.array([np.count_nonzero(held[places[j]]) for j in doubtful])
+                held[places[k]] = False
+                near = np.concatenate([near, doubtful[shared / (sizes[doubtful] + sizes[k] - shared) >= SIMILARITY]])
+            if len(near):
+                found += [(int(roots[k]), int(r)) for r in np.unique(roots[near])]
+                joined[np.isin(joined, joined[near])] = joined[k]
+        a, b = zip(*found, strict=True) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return groups.join(signatures, "node").groupBy("key", "low", "high").applyInArrow(compare, "a long, b long")
+    return groups.join(texts, "node").groupBy("key", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, class_id) of each row: the smallest doc_id of the class of near copies it belongs to.
 
     Texts are near copies from a weighted Jaccard similarity of SIMILARITY on
-    runs of five words, estimated with a standard error of 0.025; case and
-    punctuation don't count. Classes are the connected components of such links.
+    runs of five words; case and punctuation don't count. Signatures settle the
+    clear cases, and the runs themselves are compared where the estimate lies near
+    SIMILARITY. Classes are the connected components of such links.
 
     Texts of equal content are first reduced to one. In each bucket of a band all
     texts are compared with one of them, which joins large groups without
@@ -176,13 +234,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     copies, or has a null class. ``doc_id`` must be an integer; other columns are
     ignored.
     """
-    found = stored(sketches(docs.withColumn("doc_id", F.col("doc_id").cast("long"))), "sketches")
-    firsts = [F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("signature", "bands"))]
+    docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
+    found = stored(sketches(docs), "sketches")
+    firsts = [F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("weight", "signature", "bands"))]
     nodes = stored(found.where("doc_id IS NOT NULL").groupBy("content").agg(*firsts), "texts")
-    keyed = nodes.select("node", F.explode("bands").alias("key"))
-    left, right = (nodes.select(F.col("node").alias(k), F.col("signature").alias(v)) for k, v in (("a", "left"), ("b", "right")))
-    roots = components(agreement(_star_pairs(keyed).join(left, "a").join(right, "b")))
-    merged = components(_links_within(_split_buckets(keyed, roots), nodes.select("node", "signature")))
+    keyed = nodes.select("node", "weight", F.explode("bands").alias("key"))
+    pairs = stored(agreement(_both(_star_pairs(keyed), nodes, "signature")), "pairs")
+    doubtful = pairs.where("NOT sure").select("a", "b")
+    texts = _with_elements(nodes, docs, doubtful.select(F.explode(F.array("a", "b")).alias("node")))
+    roots = components(pairs.where("sure").select("a", "b").union(_similar(_both(doubtful, texts, "elements"))))
+    groups = stored(_split_buckets(keyed, roots), "groups")
+    merged = components(_links_within(groups, _with_elements(nodes, docs, groups.select("node"))))
     merged = merged.select(F.col("node").alias("root"), F.col("root").alias("final"))
     classes = nodes.select("content", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = classes.join(merged, "root", "left").select("content", F.coalesce("final", "root").alias("class_id"))

@@ -42,6 +42,21 @@ def test_agreement_estimates_weighted_similarity():
     assert np.abs(close - [similarity(*pair) for pair in pairs]).max() < 0.13
 
 
+def test_links_near_the_limit_follow_the_exact_similarity(spark):
+    pick = random.Random(8)
+    rows, expected = [], {}
+    for k in range(0, 600, 3):
+        text = invented(pick, 300)
+        copies = [edited(pick, text, pick.randint(5, 9)) for _ in range(2)]
+        alike = [similarity(a, b) >= 0.8 for a, b in ((text, copies[0]), (text, copies[1]), copies)]
+        rows += [(k + n, " ".join(x)) for n, x in enumerate([text, *copies])]
+        last = k if alike[1] or alike[0] and alike[2] else k + 1 if alike[2] else k + 2
+        expected |= {k: k, k + 1: k if alike[0] or alike[1] and alike[2] else k + 1, k + 2: last}
+    found = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert 50 < sum(k != v for k, v in expected.items()) < 350
+    assert sum(found[k] != expected[k] for k in expected) <= 2  # copies share no band with a probability of 0.002
+
+
 def test_classes_of_copies_and_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK_MEMBERS", 5)  # so that small buckets are split as large ones are
     pick = random.Random(4)
