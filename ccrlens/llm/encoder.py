@@ -26,15 +26,19 @@ _SMALL = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
 class PieceEncoder:
-    """Encodes texts without begin, end or other added tokens."""
+    """Encodes texts without begin, end or other added tokens.
 
-    def __init__(self, path: str, keep_ids: bool) -> None:
+    ``plain`` reads the strings of special tokens inside a text as ordinary text.
+    """
+
+    def __init__(self, path: str, keep_ids: bool, plain: bool = False) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.tokenizer.encode_special_tokens = plain
         self.keep_ids = keep_ids
         # How the vocabulary writes the space before a word, and whether it knows small letters only.
         self.space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
@@ -126,6 +130,6 @@ def _room(values: np.ndarray, size: int) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str, keep_ids: bool = False) -> PieceEncoder:
+def encoder(path: str, keep_ids: bool = False, plain: bool = False) -> PieceEncoder:
     """The worker's encoder for a vocabulary file, kept between tasks."""
-    return PieceEncoder(path, keep_ids)
+    return PieceEncoder(path, keep_ids, plain)
