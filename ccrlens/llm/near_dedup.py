@@ -32,8 +32,8 @@ BANDS, ROWS = 21, 6
 COORDINATES = 256
 #: Shares of equal coordinates between which the exact similarity decides: four standard errors around SIMILARITY.
 DOUBTFUL, SURE = 0.7, 0.9
-#: Members of a bucket, and their elements, that one task compares with one another.
-BLOCK_MEMBERS, BLOCK_ELEMENTS = 2000, 4_000_000
+#: Members of a group, and their elements, that one task compares with one another.
+BLOCK_MEMBERS, BLOCK_ELEMENTS = 500, 1_000_000
 #: Darts expected in a text; every coordinate gets one in all but one text of fifty, which throws more.
 DARTS = COORDINATES * (np.log(COORDINATES) + 4)
 
@@ -125,22 +125,23 @@ def _with_elements(nodes: DataFrame, docs: DataFrame, wanted: DataFrame) -> Data
                 columns = [part.column(0), _contents(elements, owner, len(part)), pa.array([x.tobytes() for x in own], pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["node", "content", "elements"])
 
-    texts = docs.select(F.col("doc_id").alias("node"), F.col("text").cast("string")).join(wanted.distinct(), "node", "left_semi")
+    wanted = stored(wanted.distinct(), "wanted")  # its size is then known, so a small set is sent to the texts and not the other way round
+    texts = docs.select(F.col("doc_id").alias("node"), F.col("text").cast("string")).join(wanted, "node", "left_semi")
     listed = texts.mapInArrow(list_elements, "node long, content binary, elements binary").dropDuplicates(["node", "content"])
     return stored(nodes.select("node", "content", "signature").join(listed, ["node", "content"]).drop("content"), "elements")
 
 
 def agreement(pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose signatures agree in enough coordinates, and whether so many do that they are ``sure``."""
+    """The pairs (a, b) whose signatures agree in enough coordinates, and the share that does."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, COORDINATES) for k in (2, 3))
             agreed = (left == right).mean(1) if len(batch) else np.zeros(0)
-            columns = [batch.column(0), batch.column(1), pa.array(agreed >= SURE)]
-            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "sure"]).filter(pa.array(agreed >= DOUBTFUL))
+            columns = [batch.column(0), batch.column(1), pa.array(agreed)]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "agreed"]).filter(pa.array(agreed >= DOUBTFUL))
 
-    return pairs.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long, sure boolean")
+    return pairs.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long, agreed double")
 
 
 def _similar(pairs: DataFrame) -> DataFrame:
@@ -171,11 +172,11 @@ def _star_pairs(keyed: DataFrame) -> DataFrame:
     return keyed.join(hubs, "key").where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
 
 
-def _split_buckets(keyed: DataFrame, roots: DataFrame) -> DataFrame:
-    """The buckets (key, low, high; node, root) that hold several components so far.
+def _open_groups(keyed: DataFrame, roots: DataFrame) -> DataFrame:
+    """The groups (key, low, high; node, root) that hold several components so far.
 
-    A large bucket is dealt into blocks, and each pair of blocks is a group of
-    its own, so that no group outgrows a task and every two members meet.
+    A large group is dealt into blocks, and each pair of blocks is compared on
+    its own, so that no comparison outgrows a task and every two members meet.
     """
     placed = keyed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     open_ = placed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("size"), F.sum("weight").alias("weight"))
@@ -183,24 +184,29 @@ def _split_buckets(keyed: DataFrame, roots: DataFrame) -> DataFrame:
     open_ = open_.where("least < most").select("key", blocks.alias("blocks"))
     dealt = placed.join(open_, "key").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return dealt.select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "root")
+    return stored(dealt.select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "root"), "groups")
 
 
 def _links_within(groups: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (a, b) that join all components of a group which have near copies in one another."""
+    """Links (a, b) that join all components of a group which have near copies in one another.
+
+    Where ``texts`` have no elements, pairs that may be near copies are linked too.
+    """
+    exact = "elements" in texts.columns
 
     def compare(group: pa.Table) -> pa.Table:
         roots = group.column("root").to_numpy()
         values = np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint8).reshape(-1, COORDINATES)
-        elements = [np.frombuffer(x, np.uint64) for x in group.column("elements").to_pylist()]
-        sizes = np.array([len(x) for x in elements])
-        distinct, places = np.unique(np.concatenate(elements), return_inverse=True)
-        places, held = np.split(places, np.cumsum(sizes)[:-1]), np.zeros(len(distinct), bool)
+        if exact:
+            elements = [np.frombuffer(x, np.uint64) for x in group.column("elements").to_pylist()]
+            sizes = np.array([len(x) for x in elements])
+            distinct, places = np.unique(np.concatenate(elements), return_inverse=True)
+            places, held = np.split(places, np.cumsum(sizes)[:-1]), np.zeros(len(distinct), bool)
         joined, found = roots.copy(), []
         for k in range(len(roots) - 1):
             other = np.flatnonzero(joined[k + 1 :] != joined[k]) + k + 1
             agreed = (values[other] == values[k]).mean(1)
-            near = other[agreed >= SURE]
+            near = other[agreed >= (SURE if exact else DOUBTFUL)]
             doubtful = other[(agreed >= DOUBTFUL) & ~np.isin(joined[other], joined[near])]
             if len(doubtful):
                 held[places[k]] = True
@@ -224,10 +230,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     clear cases, and the runs themselves are compared where the estimate lies near
     SIMILARITY. Classes are the connected components of such links.
 
-    Texts of equal content are first reduced to one. In each bucket of a band all
-    texts are compared with one of them, which joins large groups without
-    listing their pairs. Only buckets that still hold several components are
-    then compared in full.
+    Texts of equal content are first reduced to one. In each bucket of a band the
+    signatures of all texts are compared with one of them, which joins large
+    groups without listing their pairs, and buckets that still hold several
+    components are compared in full. This gives families of texts that may be
+    near copies. Only within families are the runs themselves compared, first
+    with one relative each and then, where a family holds several classes, all
+    with all.
 
     Texts without any word, null ones included, count as copies of each other.
     Repeated rows share a class. A row without doc_id joins the class of its exact
@@ -240,10 +249,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = stored(found.where("doc_id IS NOT NULL").groupBy("content").agg(*firsts), "texts")
     keyed = nodes.select("node", "weight", F.explode("bands").alias("key"))
     pairs = stored(agreement(_both(_star_pairs(keyed), nodes, "signature")), "pairs")
-    doubtful = pairs.where("NOT sure").select("a", "b")
+    apart = _open_groups(keyed, components(pairs.select("a", "b")))
+    families = components(pairs.select("a", "b").union(_links_within(apart, nodes.select("node", "signature"))))
+
+    sure = F.col("agreed") >= SURE
+    doubtful = pairs.where(~sure).groupBy("a").agg(F.max_by("b", F.struct("agreed", "b")).alias("b"))
     texts = _with_elements(nodes, docs, doubtful.select(F.explode(F.array("a", "b")).alias("node")))
-    roots = components(pairs.where("sure").select("a", "b").union(_similar(_both(doubtful, texts, "elements"))))
-    groups = stored(_split_buckets(keyed, roots), "groups")
+    roots = components(pairs.where(sure).select("a", "b").union(_similar(_both(doubtful, texts, "elements"))))
+    related = families.withColumnRenamed("root", "key").join(nodes.select("node", "weight"), "node")
+    groups = _open_groups(related, roots)
     merged = components(_links_within(groups, _with_elements(nodes, docs, groups.select("node"))))
     merged = merged.select(F.col("node").alias("root"), F.col("root").alias("final"))
     classes = nodes.select("content", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
