@@ -7,7 +7,7 @@ long text needs more memory than a block.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,9 @@ BLOCK_BYTES = 2 << 20
 #: Rows handled at once.
 BLOCK_ROWS = 2000
 
+#: Finds the positions in a part (start, stop) of some bytes at which texts may be cut.
+Cuts = Callable[[np.ndarray, int, int], np.ndarray]
+
 
 def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes and the row offsets of a string column; a null is an empty text."""
@@ -62,15 +65,20 @@ def safe_cuts(data: np.ndarray, start: int, stop: int) -> np.ndarray:
     return at[~(wide & ((lead2 == 0xC2) | (lead3 >= 0xE1) & (lead3 <= 0xE3)))]
 
 
-def pieces(data: np.ndarray, offsets: np.ndarray, block: int = BLOCK_BYTES) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """The texts cut at every safe position: blocks of (pieces, row of each piece), in order."""
+def space_cuts(data: np.ndarray, start: int, stop: int) -> np.ndarray:
+    """Positions in (start, stop) of spaces that follow another character."""
+    return np.flatnonzero((data[start + 1 : stop] == 0x20) & (data[start : stop - 1] != 0x20)) + start + 1
+
+
+def pieces(data: np.ndarray, offsets: np.ndarray, block: int = BLOCK_BYTES, cuts: Cuts = safe_cuts) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The texts cut at every position that ``cuts`` finds: blocks of (pieces, row of each piece), in order."""
     start, end = int(offsets[0]), int(offsets[-1])
     while start < end:
         size = block
         while True:
             stop = min(start + size, end)
             rows = offsets[np.searchsorted(offsets, start, "right") : np.searchsorted(offsets, stop, "left")]
-            bounds = _merged(safe_cuts(data, start, stop), rows)
+            bounds = _merged(cuts(data, start, stop), rows)
             if stop == end:
                 bounds = np.append(bounds, end)
             if len(bounds):

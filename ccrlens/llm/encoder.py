@@ -31,6 +31,8 @@ class PieceEncoder:
     ``plain`` reads the strings of special tokens inside a text as ordinary text.
     """
 
+    kept_pieces = KEPT_PIECES
+
     def __init__(self, path: str, keep_ids: bool, plain: bool = False) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
         from tokenizers import Tokenizer
@@ -88,7 +90,7 @@ class PieceEncoder:
     def _slots(self, found: pa.Array) -> np.ndarray:
         coded = found.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) + len(distinct) > KEPT_PIECES:
+        if len(self.known) + len(distinct) > self.kept_pieces:
             self._forget()
         self._learn([x for x in distinct if x not in self.known])
         slots = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))

@@ -20,12 +20,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .arrow_text import flat, slices
-from .encoder import encoder
+from .arrow_text import flat, pieces, slices, space_cuts
+from .encoder import PieceEncoder, encoder
 from .tables import sql_type, stored, table, vocabulary
 
 #: Bytes of text aligned at once.
-TEXT_BYTES = 2 << 20
+TEXT_BYTES = 1 << 20
+#: Tokens in the shortest stretch that is compared as a whole.
+FIRST_JUMP = 8
 #: Id pairs, the most frequent ones, whose counts every task gets; the others are joined.
 COMMON_PAIRS = 1_000_000
 #: Distinct id pairs that a task counts before it hands them on.
@@ -42,13 +44,15 @@ def inner_tokens(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[list[int], lis
     inner_b: list[int] = []
     i = j = 0
     while i < len(a):
-        size, growing = 1, True
-        while size:  # doubles the slice while the ends are equal, then halves it down to the first difference
+        size, growing = FIRST_JUMP, True
+        while size >= FIRST_JUMP:  # doubles the slice while the ends are equal, then halves it towards the first difference
             if i + size <= len(a) and raw_a[width * i : width * (i + size)] == raw_b[width * j : width * (j + size)]:
                 i, j = i + size, j + size
                 size = size * 2 if growing else size // 2
             else:
                 size, growing = size // 2, False
+        while i < len(a) and a[i] == b[j]:
+            i, j = i + 1, j + 1
         if i < len(a):
             while (x := a[i]) != (y := b[j]):
                 if x < y:
@@ -70,11 +74,18 @@ class Vocabulary:
         self.data = np.frombuffer(b"".join(tokens), np.uint8)
         self.written = [f"{k}{mark}".encode() for k in range(len(tokens)) for mark in (",", closing)]
 
-    def text(self, ids: np.ndarray) -> np.ndarray:
-        """The joined bytes of the ids."""
+    def same(self, ids: np.ndarray, counts: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Whether the ids of each text, ``counts`` of them, stand for exactly its bytes."""
         lengths = self.lengths[ids]
-        shift = self.starts[ids] - (np.cumsum(lengths) - lengths)
-        return self.data[np.repeat(shift, lengths) + np.arange(int(lengths.sum()))]
+        until = np.concatenate([[0], np.cumsum(lengths)])
+        shift = self.starts[ids] - until[:-1]
+        text = self.data[np.repeat(shift, lengths) + np.arange(until[-1])]
+        bounds = until[np.concatenate([[0], np.cumsum(counts)])]
+        data = data[offsets[0] : offsets[-1]]
+        if np.array_equal(bounds, offsets - offsets[0]) and np.array_equal(text, data):
+            return np.ones(len(counts), bool)
+        own = zip(np.split(text, bounds[1:-1]), np.split(data, offsets[1:-1] - offsets[0]), strict=True)
+        return np.array([np.array_equal(x, y) for x, y in own])
 
 
 @lru_cache(maxsize=1)
@@ -90,53 +101,76 @@ def byte_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(tokens, "|")
 
 
-@lru_cache(maxsize=1)
-def piece_vocabulary(path: str):
-    """A ``sentencepiece`` model and its vocabulary."""
-    from sentencepiece import SentencePieceProcessor
+class WordEncoder(PieceEncoder):
+    """Encodes texts that begin with a space by a ``sentencepiece`` model, each distinct word once.
+
+    Texts are cut before the spaces between words, unless the model has tokens that
+    go on over such a space. The model itself puts one space before what it reads.
+    """
+
+    kept_pieces = 600_000
+
+    def __init__(self, path: str) -> None:
+        from sentencepiece import SentencePieceProcessor
+
+        self.model, self.keep_ids = SentencePieceProcessor(model_file=path), True
+        size = range(self.model.get_piece_size())
+        tokens = [self.model.id_to_piece(k).replace("▁", " ") for k in size]
+        self.vocabulary = Vocabulary([bytes([int(x[1:-1], 16)]) if self.model.is_byte(k) else x.encode() for k, x in zip(size, tokens, strict=True)], ";")
+        self.whole = any(" " in x.lstrip(" ") for x in tokens)
+        self._forget()
+
+    def _encoded(self, new: list[str]) -> list[list[int]]:
+        space = [self.model.piece_to_id("▁")]  # the model finds nothing in an empty text, and puts no space before it
+        return [ids or space for ids in self.model.encode([x[1:] for x in new], num_threads=1)]
 
-    model = SentencePieceProcessor(model_file=path)
-    size = range(model.get_piece_size())
-    pieces = [model.id_to_piece(k) for k in size]
-    return model, Vocabulary([bytes([int(p[1:-1], 16)]) if model.is_byte(k) else p.replace("▁", " ").encode() for k, p in zip(size, pieces, strict=True)], ";")
+    def _pieces(self, texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        return [(texts, np.arange(len(texts)))] if self.whole else pieces(*flat(texts), TEXT_BYTES, space_cuts)
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The worker's encoder for a ``sentencepiece`` model, kept between tasks."""
+    return WordEncoder(path)
 
 
 class Alignment:
-    """The aligned tokens of one text, given the ids of both sides."""
+    """The aligned tokens of some texts, given the ids of both sides and how many of them each text has.
 
-    def __init__(self, a: np.ndarray, b: np.ndarray, of_a: Vocabulary, of_b: Vocabulary) -> None:
-        self.a, self.b, self.of_a, self.of_b = a, b, of_a, of_b
+    A text ends with a token of both sides, so no group goes on into the next one.
+    """
+
+    def __init__(self, a: np.ndarray, b: np.ndarray, counts_a: np.ndarray, counts_b: np.ndarray, of_a: Vocabulary, of_b: Vocabulary) -> None:
+        self.a, self.b, self.counts_a, self.counts_b = a, b, counts_a, counts_b
         self.ends = np.cumsum(of_a.lengths[a]), np.cumsum(of_b.lengths[b])
         self.inner = [np.array(x, np.int64) for x in inner_tokens(*self.ends)]
         self.closes = np.ones(len(a), np.int64), np.ones(len(b), np.int64)
         for closes, inner in zip(self.closes, self.inner, strict=True):
             closes[inner] = 0
+        self.text = np.arange(len(counts_a))
+        self.groups = np.bincount(np.repeat(self.text, counts_a), self.closes[0], len(self.text)).astype(np.int64)
 
-    def counts(self) -> list[int]:
-        """Tokens of each side, groups and links."""
-        groups = len(self.a) - len(self.inner[0])
-        return [len(self.a), len(self.b), groups, len(self.a) + len(self.b) - groups]
+    def links(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of ids of each two tokens that share some bytes, text by text, and how many each text has.
 
-    def links(self) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of each two tokens that share some bytes: one link ends with every token of A and every inner one of B."""
+        One link ends with every token of A and every inner one of B. A pair's number is the id of A times ``size`` plus the id of B.
+        """
         (ends_a, ends_b), inner = self.ends, self.inner[1]
-        beside_a = self.b[np.searchsorted(ends_b, ends_a)]
-        beside_b = self.a[np.searchsorted(ends_a, ends_b[inner])]
-        return np.concatenate([self.a, beside_b]), np.concatenate([beside_a, self.b[inner]])
+        pairs = [self.a * size + self.b[np.searchsorted(ends_b, ends_a)], self.a[np.searchsorted(ends_a, ends_b[inner])] * size + self.b[inner]]
+        text = np.concatenate([np.repeat(self.text, self.counts_a), np.repeat(self.text, self.counts_b)[inner]])
+        return np.concatenate(pairs)[np.argsort(text, kind="stable")], self.counts_a + self.counts_b - self.groups
 
-    def digest(self) -> str:
-        """Hash of the groups, written as ``a1,a2|b1;a3|b2,b3``."""
+    def digests(self, written: pa.Array, first_b: int) -> list[str]:
+        """Hash of each text's groups, written as ``a1,a2|b1;a3|b2,b3``. ``written`` holds the written ids of A, then from ``first_b`` on those of B."""
         closes_a, closes_b = self.closes
         until_a, until_b = np.append(0, np.flatnonzero(closes_a) + 1), np.append(0, np.flatnonzero(closes_b) + 1)
         order = np.empty(len(self.a) + len(self.b), np.int64)
         order[np.arange(len(self.a)) + until_b[np.cumsum(closes_a) - closes_a]] = 2 * self.a + closes_a
-        order[np.arange(len(self.b)) + until_a[np.cumsum(closes_b) - closes_b + 1]] = -1 - (2 * self.b + closes_b)
-        a, b = self.of_a.written, self.of_b.written
-        return sha256(b"".join([a[k] if k >= 0 else b[-1 - k] for k in order.tolist()])[:-1]).hexdigest()
-
-
-def _binary(runs: list[np.ndarray], kind: type) -> pa.Array:
-    return pa.array([x.astype(kind).tobytes() for x in runs], pa.binary())
+        order[np.arange(len(self.b)) + until_a[np.cumsum(closes_b) - closes_b + 1]] = first_b + 2 * self.b + closes_b
+        _, offsets, data = written.take(pa.array(order)).buffers()
+        bounds = np.frombuffer(offsets, np.int32)[np.concatenate([[0], np.cumsum(self.counts_a + self.counts_b)])].tolist()
+        data = memoryview(data)
+        return [sha256(data[start : end - 1]).hexdigest() for start, end in zip(bounds, bounds[1:], strict=False)]
 
 
 def _pair_type(pairs: int) -> type:
@@ -151,32 +185,26 @@ def aligned_documents(docs: DataFrame, byte_path: str, piece_path: str) -> DataF
     """
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of_a = byte_vocabulary(byte_path)
-        model, of_b = piece_vocabulary(piece_path)
-        size = len(of_b.lengths)
+        words, of_a = word_encoder(piece_path), byte_vocabulary(byte_path)
+        of_b = words.vocabulary
+        written, size = pa.array(of_a.written + of_b.written, pa.binary()), len(of_b.lengths)
         kind = _pair_type(len(of_a.lengths) * size)
         for batch in batches:
             for part in slices(batch, 2, TEXT_BYTES):
                 texts = pc.binary_join_element_wise(" ", part.column(2).fill_null(""), "")
                 data, offsets = flat(texts)
-                ids, counts = encoder(byte_path, keep_ids=True, plain=True).encode(texts)
-                ids_a = np.split(ids.astype(np.int64), np.cumsum(counts)[:-1])
-                numbers, digests, links = [], [], []
-                for k, (a, text) in enumerate(zip(ids_a, part.column(2).to_pylist(), strict=True)):
-                    whole = data[offsets[k] : offsets[k + 1]]
-                    b = np.array(model.encode(text, num_threads=1) if text else [], np.int64)
-                    if len(b) and np.array_equal(of_a.text(a), whole) and np.array_equal(of_b.text(b), whole):
-                        found = Alignment(a, b, of_a, of_b)
-                        left, right = found.links()
-                        numbers.append(found.counts())
-                        digests.append(found.digest())
-                        links.append(left * size + right)
-                    else:
-                        numbers.append([0, 0, 0, 0])
-                        digests.append("")
-                        links.append(np.zeros(0, np.int64))
-                columns = [pa.array(x, pa.int64()) for x in zip(*numbers, strict=True)]
-                columns = [part.column(0), part.column(1), *columns, pa.array(digests), _binary(links, kind)]
+                (a, counts_a), (b, counts_b) = encoder(byte_path, keep_ids=True, plain=True).encode(texts), words.encode(texts)
+                known = (np.diff(offsets) > 1) & of_a.same(a, counts_a, data, offsets) & of_b.same(b, counts_b, data, offsets)
+                a, b = (x.astype(np.int64)[np.repeat(known, counts)] for x, counts in ((a, counts_a), (b, counts_b)))
+                found = Alignment(a, b, counts_a[known], counts_b[known], of_a, of_b)
+                pairs, links = found.links(size)
+                numbers = np.zeros((4, len(part)), np.int64)
+                numbers[:, known] = found.counts_a, found.counts_b, found.groups, links
+                digests = np.full(len(part), "", object)
+                digests[known] = found.digests(written, len(of_a.written))
+                ends = np.append(0, np.cumsum(numbers[3]) * np.dtype(kind).itemsize).astype(np.int32)
+                held = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(ends), pa.py_buffer(pairs.astype(kind))])
+                columns = [part.column(0), part.column(1), *map(pa.array, numbers), pa.array(digests, pa.string()), held]
                 yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", *_COUNTS, "groups_sha256", "links"])
 
     schema = f"row long, doc_id {sql_type(docs, 'doc_id')}, {', '.join(f'{c} long' for c in _COUNTS)}, groups_sha256 string, links binary"
@@ -184,12 +212,12 @@ def aligned_documents(docs: DataFrame, byte_path: str, piece_path: str) -> DataF
 
 
 def _joined(values: pa.Array) -> Iterator[bytes]:
-    """The values joined to runs of at least 8 * TEXT_BYTES, the last one excepted."""
+    """The values joined to runs of at least 16 * TEXT_BYTES, the last one excepted."""
     run, held = [], 0
     for value in values:
         run.append(value.as_py())
         held += len(run[-1])
-        if held >= 8 * TEXT_BYTES:
+        if held >= 16 * TEXT_BYTES:
             yield b"".join(run)
             run, held = [], 0
     yield b"".join(run)
@@ -244,7 +272,7 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
     rows count each, as do rows without doc_id; other columns are ignored.
     """
     aligned = stored(aligned_documents(docs, byte_path, piece_path), "aligned")
-    size = piece_vocabulary(piece_path)[0].get_piece_size()
+    size = len(word_encoder(piece_path).vocabulary.lengths)
     kind = _pair_type(len(byte_vocabulary(byte_path).lengths) * size)
     common, rare = common_pairs(pair_counts(aligned, size, kind))
     common = common.orderBy("pair").toArrow()
