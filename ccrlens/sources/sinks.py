@@ -5,8 +5,9 @@
   rerun never leaves dates of an older run behind.
 * The spreadsheet export is comma-separated text with a header line in every
   part file, dates as ``yyyy-MM-dd``, numbers as plain decimal text (never
-  scientific notation) and nulls as empty fields. It stays split into part
-  files so that no single task writes the whole report.
+  scientific notation), nulls as empty fields and empty texts as "". It stays
+  split into part files so that no single task writes the whole report. Names
+  may hold line breaks, so each part file is read back by one task.
 
 A partition column reads back last, so readers reselect the declared order.
 """
@@ -23,11 +24,15 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
+    "emptyValue": '""',
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
+#: What the reader puts for "", to tell it from a null.
+EMPTY_TEXT = "\x01empty\x01"
+
 
 def write_dataset(
     df: DataFrame,
@@ -94,5 +99,8 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an export back with the report's types."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    """Read an export back with the report's types, empty texts and line breaks included."""
+    options = CSV_OPTIONS | {"emptyValue": EMPTY_TEXT, "multiLine": "true", "mode": "FAILFAST"}
+    rows = spark.read.schema(schema).options(**options).csv(path)
+    texts = [f.name for f in schema if isinstance(f.dataType, T.StringType)]
+    return rows.replace(EMPTY_TEXT, "", subset=texts) if texts else rows

@@ -1,11 +1,18 @@
-"""Compare two query results as bags of rows, with a tolerance for doubles."""
+"""Compare two query results as bags of rows, with a tolerance for doubles; name the sample tables and their folder."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from decimal import Decimal
 
+TABLES = ("ccr_exposures", "ccr_trades", "scope_rules", "report_windows")
+
+
+def data_dir(scale: str = "sf0.01") -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
 
 def _norm(v):
     if v is None:
@@ -41,11 +48,11 @@ def _key(row):
     return out
 
 
-def _close(a, b) -> bool:
+def _close(a, b, apart: float) -> bool:
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=apart)
     return a == b
 
 
@@ -53,14 +60,15 @@ def normalise(rows) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
-def assert_same_bag(actual_rows, expected_rows, label: str = "") -> None:
+def assert_same_bag(actual_rows, expected_rows, label: str = "", apart: float = 1e-9) -> None:
+    """``apart`` is how far doubles near 0 may differ; differences of large amounts need more than the default."""
     a = normalise(actual_rows)
     e = normalise(expected_rows)
     assert len(a) == len(e), f"{label}: {len(a)} rows, expected {len(e)}"
     for i, (x, y) in enumerate(zip(a, e)):
         assert len(x) == len(y), f"{label}: row width {len(x)} vs {len(y)}"
         for j, (u, v) in enumerate(zip(x, y)):
-            assert _close(u, v), f"{label}: row {i} column {j}: {u!r} != {v!r}\n{x}\n{y}"
+            assert _close(u, v, apart), f"{label}: row {i} column {j}: {u!r} != {v!r}\n{x}\n{y}"
 
 
 def spark_rows(df):
@@ -69,3 +77,14 @@ def spark_rows(df):
 
 def duck_rows(con, sql: str):
     return con.execute(sql).fetchall()
+
+
+def duck_for(folder: str):
+    """A DuckDB connection with the sample tables as views."""
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con

@@ -15,11 +15,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-TABLES = ("ccr_exposures", "ccr_trades", "scope_rules", "report_windows")
-
-
-def data_dir(scale: str = "sf0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+from tests.bags import data_dir, duck_for  # found through the path set above
 
 
 @pytest.fixture(scope="session")
@@ -47,16 +43,6 @@ def folder() -> str:
     return data_dir("sf0.01")
 
 
-def duck_for(folder: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck(folder):
     con = duck_for(folder)

@@ -7,13 +7,12 @@ repeated keys, where a sink that drops, repairs or doubles rows shows up.
 from __future__ import annotations
 
 import pytest
-from bags import assert_same_bag
-from conftest import data_dir
 
 from ccrlens.plans import capital, extracts, outputs, selection
 from ccrlens.plans.context import ReportContext
-from ccrlens.sources.sinks import write_dataset
+from ccrlens.sources.sinks import read_csv, write_csv, write_dataset
 from ccrlens.sources.workspace import run_folder
+from tests.bags import assert_same_bag, data_dir
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +62,16 @@ def test_csv_export_round_trips(spark, odd):
     assert_same_bag(back.collect(), report.collect(), "csv")
 
 
+def test_csv_export_keeps_empty_texts_and_line_breaks(spark):
+    texts = ["", None, "two\nlines", "old\rbreak", "both\r\n", "\n", '"quoted", with comma', '"', " spaces ", "\\", "#"]
+    rows = spark.createDataFrame([(text, float(k), text) for k, text in enumerate(texts)], "counterparty string, capital double, entity string")
+    place = run_folder(spark, "odd-texts-test")
+    write_csv(rows, place)
+    back = read_csv(spark, place, rows.schema)
+    assert {r.capital: (r.counterparty, r.entity) for r in back.collect()} == {float(k): (text, text) for k, text in enumerate(texts)}
+    assert back.count() == len(texts)
+
+
 def test_csv_export_replaces_earlier_export(spark, odd):
     path = run_folder(spark, "export-test")
     report = capital.otc_capital_movement(spark, odd)
