@@ -10,7 +10,7 @@ candidates, whose edit distance is then computed exactly.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .arrow_text import flat, slices
-from .tables import sql_type, table
+from .tables import item_parts, sql_type, stored, table
 from .words import LETTERS, mixed, shingles, words
 
 #: Edits allowed, as a share of the item's words.
 EDITS = 0.2
-#: Items with fewer words cannot be told from chance and are left out.
+#: Items with fewer words are found as exact copies only; an edited one cannot be told from chance.
 LEAST_WORDS = 8
 #: Share of the passages with as many edits as allowed that are found, whatever their length.
 RECALL = 0.98
@@ -110,7 +110,7 @@ def edit_distances(items: np.ndarray, sizes: np.ndarray, texts: np.ndarray) -> t
 
 
 class ItemIndex:
-    """Walk keys of a bounded set of items, grouped by window size."""
+    """Walk keys of a bounded set of items, grouped by window size; short items as hashes of all their words."""
 
     def __init__(self, items: list[tuple[object, str | None]]) -> None:
         found, rows, _, _ = words(*flat(pa.array([text for _, text in items], pa.string())), LETTERS, fold=True)
@@ -137,13 +137,37 @@ class ItemIndex:
         self.runs = np.unique(runs[count[rows[first]] >= LEAST_WORDS])
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[(self.runs & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
+        self.short = []
+        for size in np.unique(count[(count > 0) & (count < LEAST_WORDS)]).tolist():
+            own = count[rows] == size
+            hashes, _ = shingles(found[own], rows[own], size)
+            order = np.argsort(hashes, kind="stable")
+            self.short.append((size, hashes[order], np.flatnonzero(count == size)[order]))
 
     def matches(self, texts: pa.Array) -> list[tuple[int, object, int, int, int]]:
         """(row, item, edits, first byte, last byte) of each item found in each text, once per text."""
         data, offsets = flat(texts)
         found, rows, begins, stops = words(data, offsets, LETTERS, fold=True)
-        if not len(found) or not len(self.runs):
-            return []
+        done: dict[tuple[int, int], tuple[int, int, int]] = {}
+        if len(found):
+            self._find_short(found, rows, done)
+        if len(found) and len(self.runs):
+            self._find_long(found, rows, done)
+        found_at = [(row, item, edits, start, start + length - 1) for (row, item), (edits, start, length) in done.items()]
+        return [(row, self.ids[item], edits, int(begins[a] - offsets[row]), int(stops[b] - offsets[row])) for row, item, edits, a, b in found_at]
+
+    def _find_short(self, found: np.ndarray, rows: np.ndarray, done: dict[tuple[int, int], tuple[int, int, int]]) -> None:
+        """Add the first exact copy of each short item in each text to ``done``."""
+        for size, hashes, owners in self.short:
+            runs, first = shingles(found, rows, size)
+            low, high = np.searchsorted(hashes, runs, "left"), np.searchsorted(hashes, runs, "right")
+            while (more := np.flatnonzero(low < high)).size:
+                for start, item in zip(first[more].tolist(), owners[low[more]].tolist(), strict=True):
+                    done.setdefault((int(rows[start]), item), (0, start, size))
+                low[more] += 1
+
+    def _find_long(self, found: np.ndarray, rows: np.ndarray, done: dict[tuple[int, int], tuple[int, int, int]]) -> None:
+        """Add the closest passage for each longer item and text to ``done``."""
         runs, first = shingles(found, rows, 3)
         likely = np.flatnonzero(self.maybe[(runs & np.uint64((1 << 20) - 1)).astype(np.int64)])
         at = np.minimum(np.searchsorted(self.runs, runs[likely]), len(self.runs) - 1)
@@ -151,7 +175,6 @@ class ItemIndex:
         shared[first[likely[self.runs[at] == runs[likely]]] + 1] = 1
         shared = np.cumsum(shared)
         last = np.searchsorted(rows, rows, "right") if shared[-1] else rows
-        done: dict[tuple[int, int], tuple[int, int, int]] = {}
         for steps, walks, least, width, keys, owners in self.groups:
             windows = np.flatnonzero(shared[np.minimum(np.arange(len(found)) + width, len(found))] - shared[:-1] >= least)
             at_once = max(1, WALKS // walks)
@@ -166,8 +189,6 @@ class ItemIndex:
                 start, item = np.divmod(np.unique(np.concatenate(pairs)), len(self.ids))
                 for j in range(0, len(start), PAIRS):
                     self._verify(found, last, start[j : j + PAIRS], item[j : j + PAIRS], width, rows, done)
-        found_at = [(row, item, edits, start, start + length - 1) for (row, item), (edits, start, length) in done.items()]
-        return [(row, self.ids[item], edits, int(begins[a] - offsets[row]), int(stops[b] - offsets[row])) for row, item, edits, a, b in found_at]
 
     def _verify(
         self,
@@ -189,16 +210,6 @@ class ItemIndex:
             done[place] = min(done.get(place, new), new)
 
 
-def _passes(benchmark: DataFrame) -> Iterator[ItemIndex]:
-    """Indexes of bounded size that together hold every item."""
-    items = benchmark.select("item_id", F.col("text").cast("string"))
-    count, characters = items.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
-    parts = 1 + max(count // ITEMS_PER_PASS, characters // CHARACTERS_PER_PASS)
-    for k in range(parts):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k)
-        yield ItemIndex([tuple(r) for r in part.collect()])
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, edits, first_byte, last_byte) of each benchmark item that a document holds.
 
@@ -206,8 +217,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     of at most EDITS of the item's length; case and punctuation don't count. The
     place of one such passage is given, in UTF-8 bytes, end exclusive.
 
-    Null and empty texts hold nothing, and null or very short items are not
-    looked for. Repeated rows are reported each; other columns are ignored.
+    Items of fewer than LEAST_WORDS words are found as exact copies only, so a
+    text holds an item of one word as soon as it uses that word.
+
+    Null and empty texts hold nothing, and items without any word are not looked
+    for. Repeated rows are reported each; other columns are ignored. Only one
+    bounded part of the benchmark is in memory at a time.
     """
     schema = f"doc_id {sql_type(docs, 'doc_id')}, item_id {sql_type(benchmark, 'item_id')}, edits int, first_byte long, last_byte long"
     names = ["doc_id", "item_id", "edits", "first_byte", "last_byte"]
@@ -222,11 +237,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         return run
 
-    found = None
-    for index in _passes(benchmark):
-        part = docs.select("doc_id", F.col("text").cast("string")).mapInArrow(search(index), schema)
-        found = part if found is None else found.union(part)
-    return found
+    parts: list[DataFrame] = []
+    for items in item_parts(benchmark, ITEMS_PER_PASS, CHARACTERS_PER_PASS):
+        if parts:
+            parts[-1] = stored(parts[-1], "leaks")
+        parts.append(docs.select("doc_id", F.col("text").cast("string")).mapInArrow(search(ItemIndex(items)), schema))
+    return reduce(DataFrame.union, parts)
 
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -243,8 +259,8 @@ def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         return run
 
-    for index in _passes(benchmark):
-        docs = docs.mapInArrow(sift(index), docs.schema)
+    for k, items in enumerate(item_parts(benchmark, ITEMS_PER_PASS, CHARACTERS_PER_PASS)):
+        docs = (stored(docs, "sifted") if k else docs).mapInArrow(sift(ItemIndex(items)), docs.schema)
     return docs
 
 

@@ -104,11 +104,12 @@ def drop_repeated_lines(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     elsewhere = lines.join(store.owners(), _KEY).where(~F.col("doc_id").eqNullSafe(F.col("owner")))
     dropped = elsewhere.groupBy("doc_id", "version").agg(F.collect_set("line").alias("dropped"))
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_lines", "n_dropped")]
+    unused = "_" * (1 + max(map(len, others), default=0))  # a struct needs a field, and no column has this name
     split = docs.select(
         "doc_id",
         F.split(_whole("text"), "\n").alias("lines"),
         F.xxhash64(_whole("text")).alias("version"),
-        F.struct(F.lit(0), *others).alias("others"),
+        F.struct(F.lit(0).alias(unused), *others).alias("others"),
     ).alias("whole")
     same = F.col("whole.doc_id").eqNullSafe(F.col("gone.doc_id")) & (F.col("whole.version") == F.col("gone.version"))
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")

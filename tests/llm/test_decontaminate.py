@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from ccrlens.llm import decontaminate
 from ccrlens.llm.decontaminate import EDITS, ItemIndex, drop_leaking, edit_distances, find_leaks
 
 
@@ -79,3 +80,18 @@ def test_exact_and_edited_passages(spark):
     assert find_leaks(table.limit(0), benchmark).count() == 0
     assert find_leaks(table, benchmark.limit(0)).count() == 0
     assert drop_leaking(table, benchmark.limit(0)).count() == len(docs)
+
+
+def test_short_items_are_found_as_exact_copies(spark, monkeypatch):
+    texts = ["So: name THE capital, of Peru!", "name the capital city of Peru", "capital of Peru", "Peru", "of it all", None, "name the capital of peru name the capital of peru"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = [(1, "Name the capital of Peru"), (2, "capital of Peru"), (3, "peru"), (4, "capital of peru?"), (5, "of Peru capital"), (6, "..."), (7, None)]
+    items += [(8, " ".join(invented(random.Random(2), 20)))]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    held = {(0, 1), (0, 2), (0, 3), (0, 4), (1, 3), (2, 2), (2, 3), (2, 4), (3, 3), (6, 1), (6, 2), (6, 3), (6, 4)}
+    for items_per_pass in (decontaminate.ITEMS_PER_PASS, 3):
+        monkeypatch.setattr(decontaminate, "ITEMS_PER_PASS", items_per_pass)
+        found = find_leaks(docs, benchmark).collect()
+        assert sorted((r.doc_id, r.item_id) for r in found) == sorted(held)
+        assert {texts[r.doc_id][r.first_byte : r.last_byte] for r in found if r.item_id == 1} == {"name THE capital, of Peru", "name the capital of peru"}
+        assert {r.doc_id for r in drop_leaking(docs, benchmark).collect()} == {4, 5}

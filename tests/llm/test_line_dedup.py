@@ -63,3 +63,9 @@ def test_repeated_rows_missing_ids_and_clashing_columns(spark):
         key=str,
     )
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_columns_keep_their_names(spark):
+    docs = spark.createDataFrame([(1, "a line held by all", "x", "y"), (2, "a line held by all", "z", None)], "doc_id long, text string, col1 string, _ string")
+    found = {tuple(r) for r in drop_repeated_lines(docs).select(docs.columns).collect()}
+    assert found == {(1, "a line held by all", "x", "y"), (2, "", "z", None)}
