@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from .arrow_text import slices
-from .encoder import TEXT_BYTES, encoder
+from .encoder import KEPT_PIECES, TEXT_BYTES, encoder
 from .tables import sql_type, stored, table, vocabulary
 from .words import mixed
 
@@ -30,11 +30,12 @@ K1, B = 1.2, 0.75
 Piece = tuple[object, int, int, bytes, int, int, int]
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer: str, end: int, kept_pieces: int = KEPT_PIECES) -> DataFrame:
     """(doc_id, ids, near, nearer): the 16-bit ids of each text and ``end``, and two minimum hashes that alike texts share."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = encoder(tokenizer, keep_ids=True)
+        known.kept_pieces = kept_pieces
         size = known.tokenizer.get_vocab_size()
         if size > 1 << 16:
             raise ValueError(f"{tokenizer} has {size} ids; packing handles up to {1 << 16}")
@@ -177,7 +178,7 @@ def in_powers_of_two(pieces: list[Piece]) -> Iterator[Piece]:
                 size, offset, sequence = 1 << left.bit_length() - 1, 0, sequence + 1
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, end: int, kept_pieces: int = KEPT_PIECES) -> DataFrame:
     """Pieces of documents in sequences of WINDOW tokens: (doc_id, start, length, ids, doc_tokens, sequence_id, offset).
 
     ``ids`` holds the piece's ids as little-endian unsigned 32-bit integers, and
@@ -185,12 +186,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
     by minimum hashes, so that alike ones meet. There, an inverted index of
     bounded size finds the neighbours that fill up the window of each seed. What
     is left at the end of a partition makes shorter sequences, each as long as a
-    power of two.
+    power of two. A worker remembers the ids of ``kept_pieces`` pieces of text;
+    fewer take less memory and more time.
 
     A null or empty text is the end id alone. Repeated rows are packed each, and
     rows without doc_id like any other. Other columns are ignored.
     """
-    encoded = stored(encode_documents(docs, tokenizer, end), "token-ids")
+    encoded = stored(encode_documents(docs, tokenizer, end, kept_pieces), "token-ids")
     weight, mean = term_statistics(encoded)
     schema = f"doc_id {sql_type(docs, 'doc_id')}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     kinds, names = zip(*((x.type, x.name) for x in to_arrow_schema(StructType.fromDDL(schema))), strict=True)
