@@ -18,6 +18,9 @@ from ccrlens.llm.packing import pack_documents
 from ccrlens.llm.quality_rules import drop_low_quality
 from ccrlens.llm.tables import stored, table, vocabulary
 
+#: Pieces of text whose ids a packing worker remembers: fewer than by default, as executors still hold memory of earlier stages.
+KEPT_PIECES = 500_000
+
 
 def keep_prose(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules keep."""
@@ -42,7 +45,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The remaining documents in sequences of 4096 tokens."""
-    return pack_documents(docs, vocabulary("word_bpe_49k.json"), end=2)
+    return pack_documents(docs, vocabulary("word_bpe_49k.json"), end=2, kept_pieces=KEPT_PIECES)
 
 
 STAGES = [
