@@ -11,16 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .arrow_text import BLOCK_BYTES, flat, slices
-from .tables import sql_type, stored, table
+from .tables import sql_type, table
 from .words import LETTERS, SPACE, VISIBLE, mixed, shingles, words
 
-#: The most frequent function words of each language that has a reference.
+#: The most frequent function words of each language that has a reference, most frequent first.
 COMMON_WORDS = {
-    "de": "der die das und in zu den von mit sich des auf für ist im dem nicht ein eine als",
-    "en": "the of and to in a is that it was for on are with as be at by this have",
+    "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als",
+    "en": "the of and to a in is that it was for on are with as be at by this have",
     "es": "de la que el en y a los se del las un por con no una su para es al",
     "fr": "de la le et les des en un du une que est pour qui dans a par plus au sur",
 }
+#: Share of the most frequent word in running prose, and how fast shares fall with the rank of a word.
+FIRST_SHARE, FALL = 0.06, 0.8
+#: Share of letters beyond ASCII in running prose.
+ACCENTED = {"de": 0.02, "en": 0.002, "es": 0.03, "fr": 0.04}
 #: Divergence (0 to 1) from the closest reference beyond which a text is no running prose.
 CHARACTER_LIMIT = 0.08
 WORD_LIMIT = 0.12
@@ -30,6 +34,8 @@ LEAST_WORDS = 120
 
 #: Character classes: small, capital, digit, white space, sentence mark, symbol, other ASCII, other scripts; -1 continues a character.
 CLASSES = 8
+#: Shares of the classes in running prose without accented letters, which replace small ones.
+PROSE = (0.78, 0.03, 0.005, 0.155, 0.025, 0.001, 0.004, 0.0)
 _KIND = np.full(256, 6, np.int8)
 _KIND[128:192] = -1
 _KIND[192:] = 7
@@ -89,56 +95,45 @@ def _profiles(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     }
 
 
-def _column(values: np.ndarray) -> pa.Array:
-    """An Arrow column of numbers, or of lists of them."""
-    if values.ndim == 1:
-        return pa.array(values)
-    return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], values.ravel())
+def references() -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Shares of character classes and common words in running prose of each language in COMMON_WORDS.
 
-
-def profile(docs: DataFrame) -> DataFrame:
-    """Word, symbol and repetition counts of each row, with its character-class and common-word histograms."""
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, 2):
-                found = {k: _column(v) for k, v in _profiles(*flat(part.column(2))).items()}
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *found.values()], ["doc_id", "lang", *found])
-
-    counts = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-    schema = f"doc_id {sql_type(docs, 'doc_id')}, lang string, {counts}, characters array<long>, common array<long>"
-    return docs.select("doc_id", F.col("lang").cast("string"), F.col("text").cast("string")).mapInArrow(measure, schema)
-
-
-def references(profiles: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """The two histograms of each language in COMMON_WORDS, summed over all its texts that have words enough."""
-    sizes = {"characters": CLASSES, "common": len(_LISTED) + 1}
-    sums = [F.sum(F.col(c)[k]).alias(f"{c}{k}") for c, n in sizes.items() for k in range(n)]
-    rows = profiles.where(F.col("lang").isin(*COMMON_WORDS) & (F.col("n_words") >= LEAST_WORDS)).groupBy("lang").agg(*sums).collect()
-    return {r.lang: tuple(np.array([float(r[f"{c}{k}"]) for k in range(n)]) for c, n in sizes.items()) for r in rows}
+    Word shares follow Zipf's law. Nothing is taken from the texts under
+    judgement, so junk among them can't make its own kind look normal.
+    """
+    found = {}
+    for language, ranked in COMMON_WORDS.items():
+        characters, common = np.array(PROSE), np.zeros(len(_LISTED) + 1)
+        characters[[0, 7]] += np.array([-1, 1]) * ACCENTED[language]
+        for rank, word in enumerate(ranked.split(), 1):
+            common[_LISTED.index(word)] = FIRST_SHARE / rank**FALL
+        common[-1] = 1 - common.sum()
+        found[language] = characters, common
+    return found
 
 
 def divergence(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
-    """Jensen-Shannon distance squared, in bits (0 alike, 1 disjoint), of each row of counts from the reference."""
+    """Jensen-Shannon distance squared, in bits (0 alike, 1 disjoint), of each row of counts from the reference's shares."""
     p = counts / np.maximum(counts.sum(1, keepdims=True), 1)
-    q = reference / max(reference.sum(), 1)
-    half = (p + q) / 2
+    half = (p + reference) / 2
     with np.errstate(divide="ignore", invalid="ignore"):
-        left, right = (np.where(x > 0, x * np.log2(x / half), 0).sum(1) for x in (p, np.broadcast_to(q, p.shape)))
+        left, right = (np.where(x > 0, x * np.log2(x / half), 0).sum(1) for x in (p, np.broadcast_to(reference, p.shape)))
     return (left + right) / 2
 
 
-def _verdicts(found: dict[str, np.ndarray], lang: pd.Series, known: dict[str, tuple[np.ndarray, np.ndarray]]) -> dict[str, np.ndarray]:
-    """Divergences from the closest reference and the decision on each text of a profile."""
+def _verdicts(texts: pa.Array, lang: pa.Array) -> dict[str, np.ndarray]:
+    """Counts, divergences from the closest reference and the decision on each text."""
+    found = _profiles(*flat(texts))
     failed = (found["n_words"] < 50) | (100 * found["n_repeat_words"] > 50 * found["n_words"])
+    lang = lang.to_pandas()
     judged = (lang.isna() | lang.isin(list(COMMON_WORDS))).to_numpy(bool)
     apart = []
     for k, column in enumerate(("characters", "common")):
-        counts = found[column].astype(float)
-        closest = np.min([divergence(counts, r[k]) for r in known.values()], axis=0) if known else np.zeros(len(counts))
+        counts = found.pop(column).astype(float)
+        closest = np.min([divergence(counts, r[k]) for r in references().values()], axis=0)
         apart.append(np.where(judged & (counts.sum(1) >= (LEAST_CHARACTERS, LEAST_WORDS)[k]), closest, 0.0))
     kept = ~failed & (apart[0] <= CHARACTER_LIMIT) & (apart[1] <= WORD_LIMIT)
-    return {"characters_divergence": apart[0], "common_divergence": apart[1], "base_failed": failed, "kept": kept}
+    return found | {"characters_divergence": apart[0], "common_divergence": apart[1], "base_failed": failed, "kept": kept}
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
@@ -147,41 +142,34 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     A text fails the base rules with fewer than 50 words, or if over half of its
     words stand in three-word runs that it repeats. Else it is kept unless its
     character classes or common words diverge from the closest reference by more
-    than the limit. The references are summed over all of ``docs``, per language.
+    than the limit. No verdict depends on other rows.
 
     A row whose language has no reference is judged by the base rules alone; one
     without a language is held against all references. Texts too short for a
     histogram are not judged by it. A null text has no words and so fails.
     Repeated rows are judged alike; further columns of ``docs`` are ignored.
     """
-    profiles = stored(profile(docs), "quality-profiles")
-    known = references(profiles)
 
-    def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for x in frames:
-            if len(x):
-                found = {c: np.stack(x.pop(c)) if c in ("characters", "common") else x[c].to_numpy() for c in [*x.columns[2:]]}
-                yield x.assign(**_verdicts(found, x["lang"], known))
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 2):
+                found = _verdicts(part.column(2), part.column(1))
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *map(pa.array, found.values())], ["doc_id", "lang", *found])
 
-    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in profiles.schema if f.name not in ("characters", "common"))
-    schema = f"{kept}, characters_divergence double, common_divergence double, base_failed boolean, kept boolean"
-    return profiles.mapInPandas(measure, schema)
+    counts = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+    verdicts = "characters_divergence double, common_divergence double, base_failed boolean, kept boolean"
+    schema = f"doc_id {sql_type(docs, 'doc_id')}, lang string, {counts}, {verdicts}"
+    return docs.select("doc_id", F.col("lang").cast("string"), F.col("text").cast("string")).mapInArrow(judge, schema)
 
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
-    """``docs``, all its columns kept, without the rows that ``judge_quality`` rejects.
-
-    The texts are measured once for the references and again to sift them, which
-    costs less than moving them to meet their verdicts.
-    """
-    known = references(profile(docs))
+    """``docs``, all its columns kept, without the rows that ``judge_quality`` rejects."""
     text, lang = docs.columns.index("text"), docs.columns.index("lang")
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, text):
-                found = _profiles(*flat(part.column(text)))
-                yield part.filter(pa.array(_verdicts(found, part.column(lang).to_pandas(), known)["kept"]))
+                yield part.filter(pa.array(_verdicts(part.column(text), part.column(lang))["kept"]))
 
     return docs.mapInArrow(sift, docs.schema)
 

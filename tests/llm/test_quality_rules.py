@@ -1,10 +1,13 @@
 """Base counts equal a plain count of each text; prose is kept and junk is not."""
 
+import math
 import random
 import re
 from collections import Counter
 
-from ccrlens.llm.quality_rules import COMMON_WORDS, judge_quality
+import numpy as np
+
+from ccrlens.llm.quality_rules import COMMON_WORDS, divergence, drop_low_quality, judge_quality, references
 
 SPACE = "\x20\x09-\x0d"
 
@@ -58,3 +61,21 @@ def test_counts_and_verdicts(spark):
     assert all(by_id[k].kept for k in [*clean, 204, 205])
     assert not any(by_id[k].kept for k in [*shouted, *menu, 200, 201, 202, 203])
     assert judge_quality(docs.limit(0)).count() == 0
+    kept = drop_low_quality(docs)
+    assert kept.columns == docs.columns
+    assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(str(r.doc_id) for r in found if r.kept)
+    assert drop_low_quality(docs.limit(0)).count() == 0
+    alone = judge_quality(docs.where("doc_id < 100 OR doc_id >= 200")).collect()
+    assert all(r == by_id[r.doc_id] for r in alone if r.doc_id), "junk elsewhere changes no verdict"
+
+
+def test_divergence_equals_its_definition():
+    """The mean information, in bits, by which each side differs from the mixture of both."""
+    pick = np.random.default_rng(3)
+    for shares in (x for both in references().values() for x in both):
+        assert math.isclose(shares.sum(), 1) and (shares >= 0).all()
+        counts = pick.integers(0, 9, (5, len(shares)))
+        for row, found in zip(counts, divergence(counts, shares), strict=True):
+            own = [float(x) / sum(row) for x in row]
+            terms = [x * math.log2(2 * x / (p + q)) for p, q in zip(own, shares, strict=True) for x in (p, q) if x]
+            assert math.isclose(found, sum(terms) / 2, abs_tol=1e-12)
