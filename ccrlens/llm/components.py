@@ -15,7 +15,9 @@ def components(links: DataFrame) -> DataFrame:
     label's own label, until nothing changes. Each step is a join and a
     pre-aggregated minimum, written to the shared folder.
     """
-    both = stored(links.union(links.select("b", "a")).where("a <> b").distinct(), "links")
+    # Both directions come from one reading of the links, as a second one may list others that join the same nodes.
+    directions = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = stored(links.where("a <> b").select(F.inline(directions)).distinct(), "links")
     labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("root")), "labels")
     while True:
         near = both.join(labels, F.col("b") == F.col("node")).groupBy(F.col("a").alias("node")).agg(F.min("root").alias("near"))
