@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
 from heapq import heappop, heappush
+from ipaddress import IPv6Address
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,9 @@ GIVEN_NAMES = {
 #: Forms of address, by which an unlisted name's gender is told.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
 
+#: Country calling codes of one and two digits; all others have three.
+SHORT_CALLING_CODES = "1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98".split()
+
 _LISTED = {*TITLES, *sum(GIVEN_NAMES.values(), [])}
 
 #: Words that often follow a name with a capital letter, as the next sentence does, and are no part of it.
@@ -56,6 +60,7 @@ _NO_NAMES = set(
     "Au Ce Dans Des Du Elle En Est Et Il Je La Le Les Nous Pour Un Une Vous Con De El Ella Ellos Las Lo Los Para Pero Por Que Se Su Una Y".split()
 )
 _NAME = r"[^\W\d_a-z][^\W\d_]{1,39}"
+_GROUP = "[0-9A-Fa-f]{1,4}"
 _LOCAL_PHONE = r"(?:\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4})"
 #: Another number behind spaces, where a phone number of free form ends.
 _NEXT_NUMBER = rf" +(?:\d{{4}}(?:(?: \d{{4}}){{3}}|(?:-\d{{4}}){{3}}|\d{{12}})|\d{{3}}-\d{{2}}-\d{{4}}|(?:\d{{1,3}}\.){{3}}\d{{1,3}}|{_LOCAL_PHONE})(?!\w)"
@@ -66,6 +71,8 @@ PATTERNS = {
     "id_number": re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"),
     "phone": re.compile(rf"(?<![\w+])(?:\+\d{{1,3}}[ .-]?{_LOCAL_PHONE}|\+\d(?:(?!{_NEXT_NUMBER})[\d ().-]){{6,18}}\d|{_LOCAL_PHONE})(?!\w)"),
     "account": re.compile(r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"),
+    # Public and private networks in use; other texts with colons, such as A::B in program code, are no addresses.
+    "ipv6": re.compile(rf"(?<![\w:.])(?=[23][0-9A-Fa-f]{{3}}:|[Ff][CDEcde][0-9A-Fa-f]{{2}}:){_GROUP}(?:(?::{_GROUP}){{7}}|(?::{_GROUP}){{0,5}}::{_GROUP}(?::{_GROUP}){{0,5}})(?![\w:])"),
     "name": re.compile(rf"(?<!\w)(?=[^\W\d_a-z])(?:(?:{'|'.join(TITLES)})\.? {_NAME}(?: {_NAME}){{0,2}}|(?:{'|'.join(sum(GIVEN_NAMES.values(), []))})(?: {_NAME}){{1,2}})(?!\w)"),
 }
 #: Every number that could be personal lies in such a run, which is found much faster than its kind.
@@ -154,11 +161,39 @@ def _ip(made: Surrogates, value: str) -> str:
     return ".".join(map(str, new.to_bytes(4)))
 
 
+def _ipv6(made: Surrogates, value: str) -> str:
+    """An address in the same sort of network, told by the first group. Groups that are zero stay so, which keeps its short form."""
+    try:
+        old = IPv6Address(value)
+    except ValueError:  # too many groups
+        return value
+    first, *groups = (int(x, 16) for x in old.exploded.split(":"))
+    number, size = 0, 1
+    for x in filter(None, groups):
+        number, size = number * 0xFFFF + x - 1, size * 0xFFFF
+    number, new = made.number(number, size, "ipv6" + "".join("01"[x > 0] for x in groups)), []
+    for x in reversed(groups):
+        if x:
+            number, x = divmod(number, 0xFFFF)
+            x += 1
+        new.append(x)
+    address = IPv6Address(b"".join(x.to_bytes(2) for x in [first, *reversed(new)]))
+    text = address.exploded if len(value) == len(old.exploded) else str(address)
+    return text.upper() if value == value.upper() else text
+
+
+def _any_case(made: Surrogates, value: str, kind: str) -> str:
+    """Another text in the same letter case, and the same one for every letter case of the value."""
+    small = "".join(c.lower() if len(c.lower()) == 1 else c for c in value)
+    new = made.text(small, kind)
+    return "".join(x.upper() if c != s and x.upper().lower() == x else x for c, s, x in zip(value, small, new, strict=True))
+
+
 def _email(made: Surrogates, value: str) -> str:
     """Another name at another domain; people who share a domain still do, and its last part stays."""
     name, _, domain = value.partition("@")
     *own, last = domain.split(".")
-    return f"{made.text(name, 'mailbox')}@{'.'.join(made.text(x, 'domain') for x in own)}.{last}"
+    return f"{_any_case(made, name, 'mailbox')}@{'.'.join(_any_case(made, x, 'domain') for x in own)}.{last}"
 
 
 def _name(made: Surrogates, value: str) -> str:
@@ -179,8 +214,27 @@ def _name(made: Surrogates, value: str) -> str:
 
 
 def _phone(made: Surrogates, value: str) -> str:
-    """Another number in the same country."""
-    return made.digits(value, "phone", keep=len(re.match(r"\+?(\d{0,3})", value)[1]) if value[0] == "+" else 0)
+    """Another number in the same country. A 0 in brackets, which is dialled only at home, is not part of it."""
+    if value[0] != "+":
+        return made.digits(value, "phone")
+    before, home, after = value.partition("(0)")
+    own = re.sub(r"\D", "", before + after)
+    code = next((n for n in (1, 2) if own[:n] in SHORT_CALLING_CODES), 3)
+    new = made.digits(before + after, "phone", keep=code)
+    return new[: len(before)] + home + new[len(before) :]
+
+
+def _account_check(country: str, account: str) -> int:
+    """The two check digits that make an international account number valid."""
+    return 98 - int("".join(str(int(c, 36)) for c in account + country) + "00") % 97
+
+
+def _account(made: Surrogates, value: str) -> str:
+    """Another account in the same country, whose check digits are as right or wrong as before."""
+    country, check, old = value[:2], int(value[2:4]), value[4:]
+    new = made.text(old, "account")
+    right, now = (_account_check(country, x.replace(" ", "")) for x in (old, new))
+    return f"{country}{(check - right + now) % 100:02}{new}"
 
 
 _MAKERS = {
@@ -189,7 +243,8 @@ _MAKERS = {
     "card": _card,
     "id_number": lambda made, value: made.digits(value, "id_number"),
     "phone": _phone,
-    "account": lambda made, value: value[:2] + made.text(value[2:], "account"),
+    "account": _account,
+    "ipv6": _ipv6,
     "name": _name,
 }
 
@@ -205,8 +260,9 @@ def entities(text: str) -> list[tuple[str, int, int]]:
         if m := PATTERNS[kind].search(text, start, limit):
             heappush(ahead, (m.start(), _ORDER.index(kind), m.end(), limit))
 
-    for kind in ("email", "account", "name") if "@" in text else ("account", "name"):
-        look(kind, 0, len(text))
+    for kind, sign in (("email", "@"), ("account", ""), ("ipv6", ":"), ("name", "")):
+        if sign in text:
+            look(kind, 0, len(text))
     for run in _DIGITS.finditer(text):
         for kind in ("ip", "card", "id_number", "phone"):
             look(kind, run.start(), min(len(text), run.end() + 2))
@@ -268,6 +324,9 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
 
 def document_surrogates(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with surrogates for its personal data, by the key in spark.ccrlens.surrogateKey or a new one."""
-    key = spark.conf.get("spark.ccrlens.surrogateKey", None)
+    """Every document with surrogates for its personal data, by the key in spark.ccrlens.surrogateSecret or a new one.
+
+    Spark hides settings with "secret" in their name from its logs.
+    """
+    key = spark.conf.get("spark.ccrlens.surrogateSecret", None)
     return replace_personal_data(table(spark, folder, "documents"), key.encode() if key else os.urandom(32))

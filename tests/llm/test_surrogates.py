@@ -1,6 +1,7 @@
 """Personal data is replaced one to one, in kind and form. All of it is made up for the test."""
 
 import re
+from ipaddress import IPv6Address
 
 import pytest
 
@@ -69,6 +70,48 @@ def test_surrogates_keep_form_gender_and_identity():
     assert replaced(Surrogates(b"other"), TEXT)[0] != text
 
 
+def test_every_way_to_write_a_value_has_one_surrogate():
+    def plain(text):
+        return re.sub(r"[^\w@+]", "", replaced(MADE, text)[0].replace("(0)", "")).lower()
+
+    for ways in (
+        ["+13895555010", "+1 389 555 5010", "+1 (389) 555-5010", "+1.389.555.5010"],
+        ["+442079460958", "+44 20 7946 0958", "+44 (0)20 7946 0958"],
+        ["+35312345678", "+353 1 234 5678"],
+        ["Anna.Schmidt@Mail.org", "anna.schmidt@mail.org", "ANNA.SCHMIDT@MAIL.ORG"],
+        ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00"],
+    ):
+        assert len({plain(x) for x in ways}) == 1
+        assert plain(ways[0]) not in {re.sub(r"[^\w@+]", "", x).lower() for x in ways}
+    assert replaced(MADE, "+1 389 555 5010")[0].startswith("+1 ")
+    assert replaced(MADE, "Anna.Schmidt@Mail.org")[0][0].isupper()
+
+
+def test_no_two_phone_numbers_share_a_surrogate():
+    numbers = [f"+{code}{rest}" for code in ("1", "7", "20", "44", "353", "999") for rest in range(2_000_000, 2_000_400)]
+    assert len({replaced(MADE, x)[0] for x in numbers}) == len(numbers)
+
+
+def test_valid_accounts_stay_valid_and_others_invalid():
+    def valid(text):
+        return int("".join(str(int(c, 36)) for c in text[4:] + text[:4])) % 97 == 1
+
+    for account in ("DE89370400440532013000", "GB82WEST12345698765432", "FR1420041010050500013M02606"):
+        new = replaced(MADE, account)[0]
+        assert valid(account) and valid(new) and new != account and new[:2] == account[:2]
+    assert not valid(replaced(MADE, "DE88370400440532013000")[0])
+
+
+def test_long_addresses():
+    text = "From 2001:db8::8a2e:370:7334, 2001:0db8:0000:0000:0000:8a2e:0370:7334 or FE80::1; at 10:30:15, a::b, 2021:08:02, ABC::DEF and 2001:1:2:3:4::5:6:7:8."
+    found = [text[a:b] for kind, a, b in entities(text) if kind == "ipv6"]
+    assert found[:3] == ["2001:db8::8a2e:370:7334", "2001:0db8:0000:0000:0000:8a2e:0370:7334", "FE80::1"]
+    short, full, local = (replaced(MADE, x)[0] for x in found[:3])
+    assert IPv6Address(short) == IPv6Address(full) != IPv6Address(found[0])
+    assert len(full) == 39 and "::" in short and local.startswith("FE80::") and local != "FE80::1"
+    assert replaced(MADE, text)[0].endswith("; at 10:30:15, a::b, 2021:08:02, ABC::DEF and 2001:1:2:3:4::5:6:7:8.")
+
+
 @pytest.mark.parametrize("size", [2, 3, 25, 1000])
 def test_permutations_are_one_to_one_without_fixed_points(size):
     found = [MADE.number(k, size, "x") for k in range(size)]
