@@ -23,6 +23,8 @@ WINDOW = 4096
 INDEX_TOKENS, INDEX_DOCUMENTS = 4_000_000, 4096
 #: Terms of a seed document that are looked up: those that weigh most.
 QUERY_TERMS = 24
+#: How strongly rare ids are favoured when alike documents are brought together.
+RARITY = 16
 #: Usual constants of the BM25 formula.
 K1, B = 1.2, 0.75
 
@@ -30,8 +32,23 @@ K1, B = 1.2, 0.75
 Piece = tuple[object, int, int, bytes, int, int, int]
 
 
+def leading_terms(draw: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rank of every id in a random order that favours rare ones, and a hash for each rank.
+
+    The id of a text with the lowest rank is its leading term. Vocabularies list
+    frequent pieces first, so high ids are rare. The hash says nothing of the
+    rank, so long texts, whose leading terms rank low, spread like short ones.
+    """
+    ids = np.arange(1 << 16, dtype=np.uint64)
+    chance, places = (mixed(ids + np.uint64((draw + k) << 20)) >> np.uint64(33) for k in (0, 8))
+    order = np.argsort(-np.log((chance + 1.0) / (2.0**31 + 1)) / np.log(2.0 + ids) ** RARITY)
+    ranks = np.empty(1 << 16, np.uint16)
+    ranks[order] = np.arange(1 << 16)
+    return ranks, places[order].astype(np.int64)
+
+
 def encode_documents(docs: DataFrame, tokenizer: str, end: int, kept_pieces: int = KEPT_PIECES) -> DataFrame:
-    """(doc_id, ids, near, nearer): the 16-bit ids of each text and ``end``, and two minimum hashes that alike texts share."""
+    """(doc_id, ids, near, nearer): the 16-bit ids of each text and ``end``, and two hashes that alike texts often share."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = encoder(tokenizer, keep_ids=True)
@@ -39,13 +56,13 @@ def encode_documents(docs: DataFrame, tokenizer: str, end: int, kept_pieces: int
         size = known.tokenizer.get_vocab_size()
         if size > 1 << 16:
             raise ValueError(f"{tokenizer} has {size} ids; packing handles up to {1 << 16}")
-        orders = [(mixed(np.arange(1 << 16, dtype=np.uint64) + np.uint64(k << 20)) >> np.uint64(33)).astype(np.int64) for k in (1, 2)]
+        draws = [leading_terms(k) for k in (1, 2)]
         for batch in batches:
             for part in slices(batch, 1, TEXT_BYTES):
                 ids, counts = known.encode(part.column(1))
                 ids = np.insert(ids, np.cumsum(counts), end).astype(np.uint16)
                 ends = np.cumsum(counts + 1)
-                near = [pa.array(np.minimum.reduceat(order[ids], ends - counts - 1)) for order in orders]
+                near = [pa.array(places[np.minimum.reduceat(ranks[ids], ends - counts - 1)]) for ranks, places in draws]
                 offsets = np.concatenate([[0], 2 * ends]).astype(np.int32)
                 packed = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays([part.column(0), packed, *near], ["doc_id", "ids", "near", "nearer"])
@@ -183,7 +200,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int, kept_pieces: int =
 
     ``ids`` holds the piece's ids as little-endian unsigned 32-bit integers, and
     each document ends with the id ``end``. Documents are dealt into partitions
-    by minimum hashes, so that alike ones meet. There, an inverted index of
+    by one of their rarer terms, so that alike ones often meet. There, an inverted index of
     bounded size finds the neighbours that fill up the window of each seed. What
     is left at the end of a partition makes shorter sequences, each as long as a
     power of two. A worker remembers the ids of ``kept_pieces`` pieces of text;

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 
-from ccrlens.llm.packing import WINDOW, NeighbourIndex, pack_documents
+from ccrlens.llm.packing import WINDOW, NeighbourIndex, leading_terms, pack_documents, term_counts
 
 
 def test_pieces_hold_all_tokens_without_gaps(spark):
@@ -51,3 +51,32 @@ def test_neighbours_share_rare_terms():
     index.unused[[3, 8]] = False
     near = index.neighbours(3)
     assert set(near[:18].tolist()) == set(range(13, 100, 5))
+
+
+def test_all_terms_give_the_ranking_of_plain_bm25():
+    pick = np.random.default_rng(2)
+    documents = [pick.integers(0, 60, pick.integers(1, 40)).astype(np.uint16) for _ in range(50)]  # fewer terms than are looked up
+    documents = [ids[np.isin(ids, np.unique(ids)[:20])] for ids in documents]
+    held = np.bincount(term_counts(documents)[1], minlength=1 << 16)
+    weight, mean = np.log1p((50 - held + 0.5) / (held + 0.5)), float(np.mean([len(x) for x in documents]))
+    for seed in (0, 17, 49):
+        scores = []
+        for ids in documents:
+            times = [(t, int((ids == t).sum())) for t in set(documents[seed].tolist())]
+            scores.append(sum(weight[t] * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(ids) / mean)) for t, n in times))
+        index = NeighbourIndex(documents, weight, mean)
+        index.unused[seed] = False
+        near = index.neighbours(seed).tolist()
+        assert set(near) == {k for k, x in enumerate(scores) if x > 0} - {seed}
+        assert np.allclose([scores[k] for k in near], sorted((scores[k] for k in near), reverse=True))
+
+
+def test_leading_terms_are_rare_and_tell_nothing_of_length():
+    ranks, places = leading_terms(1)
+    assert sorted(ranks.tolist()) == list(range(1 << 16))
+    pick = np.random.default_rng(3)
+    common = (pick.pareto(1.0, (2000, 400)) * 20).clip(0, 60_000).astype(np.uint16)
+    leading = np.argsort(ranks)[ranks[common].min(1)]
+    assert np.median(leading) > 5 * np.median(common)
+    short, long = (np.median(places[ranks[ids].min(1)]) for ids in (common[:, :20], common))
+    assert 0.7 < short / long < 1.4
