@@ -67,25 +67,30 @@ class QualityNeighbours:
         return _unit(_unit(share * self.weights) @ self.axes)
 
     def scores(self, counts: np.ndarray) -> np.ndarray:
-        """The share of good labels among each text's nearest neighbours, weighted by similarity."""
+        """The share of good labels among each text's nearest neighbours, weighted by similarity.
+
+        All neighbours as near as the last of them vote too.
+        """
         usual = float(self.labels.mean()) if len(self.labels) else 0.5
         if not len(self.labels):
             return np.full(len(counts), usual)
         near = self.place(counts) @ self.vectors.T
         most = min(NEIGHBOURS, near.shape[1])
-        best = np.argpartition(-near, most - 1, axis=1)[:, :most]
-        votes = np.maximum(np.take_along_axis(near, best, 1), 0) ** SHARPNESS
+        least = np.partition(near, -most, axis=1)[:, -most, None]
+        votes = np.where(near >= least, np.maximum(near, 0), 0) ** SHARPNESS
         total = votes.sum(1)
-        return np.where(total > 1e-12, (votes * self.labels[best]).sum(1) / np.maximum(total, 1e-12), usual)
+        return np.where(total > 1e-12, votes @ self.labels / np.maximum(total, 1e-12), usual)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityNeighbours:
     """Learn from the texts of ``docs`` that ``labels`` (doc_id, quality 0 or 1) covers, MOST_LABELLED at most.
 
-    Labels that are null or lack a doc_id are left out.
+    Labels that are null or lack a doc_id are left out. Of repeated rows with one
+    doc_id, the smallest label and the smallest text count.
     """
     order = F.xxhash64("doc_id")
-    chosen = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "quality").orderBy(order, "doc_id").limit(MOST_LABELLED)
+    known = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    chosen = known.orderBy(order, "doc_id").limit(MOST_LABELLED)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,7 +98,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityNeighbours:
                 found = pa.array(list(features(part.column(2))), pa.list_(pa.float32()))
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), found], ["doc_id", "quality", "counts"])
 
-    texts = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", "text")
+    texts = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
+    texts = texts.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.min("text").alias("text"))
     schema = f"doc_id {sql_type(docs, 'doc_id')}, quality {sql_type(labels, 'quality')}, counts array<float>"
     rows = sorted(texts.mapInArrow(measure, schema).collect(), key=lambda r: r.doc_id)
     counts = np.array([r.counts for r in rows], np.float32).reshape(-1, COLUMNS)

@@ -31,7 +31,7 @@ def test_odd_rows(spark):
     found = score_quality(docs, fit_quality(docs, labels)).collect()
     assert len(found) == 64
     assert all((r.score > 0.5) == bool(r.doc_id % 2) for r in found if r.doc_id is not None and r.doc_id < 60)
-    assert [r.score for r in found if r.doc_id in (70, 71)] == [labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").toPandas().merge(pd.DataFrame({"doc_id": [k for k in range(40)] + [1]})).quality.mean()] * 2
+    assert [r.score for r in found if r.doc_id in (70, 71)] == [0.5, 0.5]  # 20 of 40 labelled texts are good; the repeated one counts once
     assert score_quality(docs.limit(0), fit_quality(docs, labels.limit(0))).count() == 0
     assert {r.score for r in score_quality(docs, fit_quality(docs, labels.limit(0))).collect()} == {0.5}
 
