@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import hash128, stored, table
+from ..sources.workspace import run_folder
+from .tables import hash128, sql_type, stored, table
 
 #: Shorter lines, in characters, are never repeated content.
 LEAST_CHARACTERS = 10
@@ -46,40 +48,80 @@ class LineStore:
 
     A batch of documents is merge-joined with all runs; the lines that no run
     holds become a new run. ``RUNS_PER_LEVEL`` runs of one level are merged into
-    one of the next, so a batch meets few runs however many came before.
-    Batches must come in order of doc_id. Runs that were merged stay on disk.
+    one of the next, so a batch meets few runs however many came before. Runs are
+    bucketed by line, so only the new batch is shuffled.
+
+    Batches must come in order of doc_id. A later job goes on with the store that
+    lies in ``folder`` by ``LineStore.reopened``. Runs that were merged stay on disk.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
-        self.levels: list[list[DataFrame]] = [[]]
+        self.folder = folder or run_folder(spark, "line-store")
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.levels: list[list[tuple[str, DataFrame]]] = [[]]
+        self.batches = 0
+
+    @classmethod
+    def reopened(cls, spark: SparkSession, folder: str) -> LineStore:
+        """The store as its last finished batch left it."""
+        store = cls(spark, folder)
+        listed = spark.read.parquet(f"{folder}/batches")
+        rows = listed.join(listed.agg(F.max("batch").alias("batch")), "batch").orderBy("level", "place").collect()
+        store.batches, store.buckets = rows[0].batch, rows[0].buckets
+        store.levels = [[] for _ in range(rows[-1].level + 1)]
+        for r in rows:
+            store.levels[r.level].append((r.run, store._table(r.run, r.owner_type)))
+        return store
 
     def runs(self) -> list[DataFrame]:
-        return [run for level in self.levels for run in level]
+        return [run for level in self.levels for _, run in level]
 
     def owners(self) -> DataFrame:
         """(h1, h2, owner) of all runs; each line stands in one run only."""
         return reduce(DataFrame.union, self.runs())
 
-    def _sorted_run(self, rows: DataFrame) -> DataFrame:
-        return stored(rows.repartition(*_KEY).sortWithinPartitions(*_KEY), "line-run")
+    def _table(self, run: str, owner_type: str, rows: DataFrame | None = None) -> DataFrame:
+        """A run's rows, after ``rows`` were written to it if given. Only a table can tell Spark of its buckets; its name is dropped at once."""
+        name, keys = f"line_run_{uuid.uuid4().hex}", ", ".join(_KEY)
+        self.spark.sql(
+            f"CREATE TABLE {name} (h1 BIGINT, h2 BIGINT, owner {owner_type}) USING parquet "
+            f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.buckets} BUCKETS LOCATION '{self.folder}/{run}'"
+        )
+        if rows is not None:
+            rows.write.insertInto(name)
+        found = self.spark.table(name)
+        self.spark.sql(f"DROP TABLE {name}")  # the files stay, as the table was given their place
+        return found
+
+    def _sorted_run(self, rows: DataFrame) -> tuple[str, DataFrame]:
+        run = f"run-{uuid.uuid4().hex}"
+        return run, self._table(run, sql_type(rows, "owner"), rows.select(*_KEY, "owner"))
 
     def add(self, lines: DataFrame) -> None:
         """Record the lines of the next batch that are new, each with its smallest doc_id."""
         new = lines.groupBy(*_KEY).agg(F.min("doc_id").alias("owner"))
-        if self.runs():
-            new = new.join(self.owners().select(*_KEY).hint("merge"), _KEY, "left_anti")
+        for run in self.runs():
+            new = new.join(run.select(*_KEY).hint("merge"), _KEY, "left_anti")
         self.levels[0].append(self._sorted_run(new))
         for k, level in enumerate(self.levels):
             if len(level) == RUNS_PER_LEVEL:
-                merged = self._sorted_run(reduce(DataFrame.union, level))
+                merged = self._sorted_run(reduce(DataFrame.union, [run for _, run in level]))
                 self.levels[k] = []
                 if k + 1 == len(self.levels):
                     self.levels.append([])
                 self.levels[k + 1].append(merged)
+        self.batches += 1
+        rows = [
+            (self.batches, k, place, run, self.buckets, sql_type(df, "owner"))
+            for k, level in enumerate(self.levels)
+            for place, (run, df) in enumerate(level)
+        ]
+        schema = "batch long, level int, place int, run string, buckets int, owner_type string"
+        self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{self.folder}/batches")
 
 
-def drop_repeated_lines(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, batches: int = BATCHES, store: LineStore | None = None) -> DataFrame:
     """``docs`` without the lines that a document with a smaller doc_id holds, and the columns n_lines and n_dropped.
 
     Lines are compared without white space at their ends and without regard to
@@ -89,7 +131,8 @@ def drop_repeated_lines(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
 
     A null text is one empty line and becomes an empty text, as does one that
     loses all its lines. Rows without doc_id come after all others and count as
-    one document, as do repeated rows. Columns of ``docs`` named n_lines or
+    one document, as do repeated rows. With the ``store`` of earlier documents,
+    whose doc_ids must be smaller, lines that those hold go too. Columns of ``docs`` named n_lines or
     n_dropped are replaced, all others kept.
     """
     lines = stored(line_hashes(docs), "line-hashes")
@@ -97,7 +140,7 @@ def drop_repeated_lines(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     ends = sorted(set(lines.agg(F.percentile_approx("doc_id", marks)).first()[0] or []))
     batch = reduce(lambda found, end: found + (F.col("doc_id") > end).cast("int"), ends, F.lit(0))
     batch = F.coalesce(batch, F.lit(len(ends)))
-    store = LineStore(docs.sparkSession)
+    store = store or LineStore(docs.sparkSession)
     for k in range(len(ends) + 1):
         store.add(lines.where(batch == k))
 

@@ -5,7 +5,7 @@ import os
 import duckdb
 import pandas as pd
 
-from ccrlens.llm.line_dedup import document_line_dedup, drop_repeated_lines
+from ccrlens.llm.line_dedup import LineStore, document_line_dedup, drop_repeated_lines, line_hashes
 from ccrlens.llm.line_dedup_sql import KEPT_LINES
 
 
@@ -69,3 +69,29 @@ def test_columns_keep_their_names(spark):
     docs = spark.createDataFrame([(1, "a line held by all", "x", "y"), (2, "a line held by all", "z", None)], "doc_id long, text string, col1 string, _ string")
     found = {tuple(r) for r in drop_repeated_lines(docs).select(docs.columns).collect()}
     assert found == {(1, "a line held by all", "x", "y"), (2, "", "z", None)}
+
+
+def test_a_later_job_goes_on_with_the_store(spark, tmp_path):
+    texts = [(k, f"a line held by all\nline of document {k}\nline shared by {k % 7} and more") for k in range(60)]
+    whole = spark.createDataFrame(texts, "doc_id long, text string")
+    expected = {tuple(r) for r in drop_repeated_lines(whole).collect()}
+    folder, found = str(tmp_path / "store"), set()
+    for first in (0, 20, 40):
+        store = LineStore.reopened(spark, folder) if first else LineStore(spark, folder)
+        part = whole.where(f"doc_id >= {first} AND doc_id < {first + 20}")
+        found |= {tuple(r) for r in drop_repeated_lines(part, 4, store).collect()}
+    assert found == expected
+
+
+def test_only_the_new_batch_is_shuffled(spark):
+    store = LineStore(spark)
+    docs = spark.createDataFrame([(k, f"line of document {k}") for k in range(20)], "doc_id long, text string")
+    for first in (0, 10):
+        store.add(line_hashes(docs.where(f"doc_id >= {first} AND doc_id < {first + 10}")))
+    new = line_hashes(docs).groupBy("h1", "h2").count()
+    for run in store.runs():
+        new = new.join(run.hint("merge"), ["h1", "h2"], "left_anti")
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert len(store.runs()) == 2 and plan.count("SortMergeJoin") == 2
+    assert plan.count("Exchange") == 1
+    assert new.count() == 0
