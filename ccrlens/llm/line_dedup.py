@@ -98,12 +98,22 @@ class LineStore:
         run = f"run-{uuid.uuid4().hex}"
         return run, self._table(run, sql_type(rows, "owner"), rows.select(*_KEY, "owner"))
 
-    def add(self, lines: DataFrame) -> None:
-        """Record the lines of the next batch that are new, each with its smallest doc_id."""
+    def new_lines(self, lines: DataFrame) -> DataFrame:
+        """(h1, h2, owner) of the lines that no run holds, each with its smallest doc_id.
+
+        Outer joins, as Spark would move anti-joins ahead of the grouping and so
+        shuffle every copy of a line. One for each run, as a union of runs loses
+        their buckets.
+        """
         new = lines.groupBy(*_KEY).agg(F.min("doc_id").alias("owner"))
         for run in self.runs():
-            new = new.join(run.select(*_KEY).hint("merge"), _KEY, "left_anti")
-        self.levels[0].append(self._sorted_run(new))
+            held = run.select(*_KEY, F.lit(True).alias("held")).hint("merge")
+            new = new.join(held, _KEY, "left").where("held IS NULL").drop("held")
+        return new
+
+    def add(self, lines: DataFrame) -> None:
+        """Record the new lines of the next batch."""
+        self.levels[0].append(self._sorted_run(self.new_lines(lines)))
         for k, level in enumerate(self.levels):
             if len(level) == RUNS_PER_LEVEL:
                 merged = self._sorted_run(reduce(DataFrame.union, [run for _, run in level]))
@@ -112,13 +122,13 @@ class LineStore:
                     self.levels.append([])
                 self.levels[k + 1].append(merged)
         self.batches += 1
+        names = ("batch", "level", "place", "run", "buckets", "owner_type")
         rows = [
-            (self.batches, k, place, run, self.buckets, sql_type(df, "owner"))
+            F.struct(*[F.lit(x).alias(name) for name, x in zip(names, (self.batches, k, place, run, self.buckets, sql_type(df, "owner")), strict=True)])
             for k, level in enumerate(self.levels)
             for place, (run, df) in enumerate(level)
         ]
-        schema = "batch long, level int, place int, run string, buckets int, owner_type string"
-        self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{self.folder}/batches")
+        self.spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows))).write.mode("append").parquet(f"{self.folder}/batches")
 
 
 def drop_repeated_lines(docs: DataFrame, batches: int = BATCHES, store: LineStore | None = None) -> DataFrame:

@@ -88,9 +88,7 @@ def test_only_the_new_batch_is_shuffled(spark):
     docs = spark.createDataFrame([(k, f"line of document {k}") for k in range(20)], "doc_id long, text string")
     for first in (0, 10):
         store.add(line_hashes(docs.where(f"doc_id >= {first} AND doc_id < {first + 10}")))
-    new = line_hashes(docs).groupBy("h1", "h2").count()
-    for run in store.runs():
-        new = new.join(run.hint("merge"), ["h1", "h2"], "left_anti")
+    new = store.new_lines(line_hashes(docs))
     plan = new._jdf.queryExecution().executedPlan().toString()
     assert len(store.runs()) == 2 and plan.count("SortMergeJoin") == 2
     assert plan.count("Exchange") == 1
