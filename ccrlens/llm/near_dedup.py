@@ -214,7 +214,8 @@ def _links_within(groups: DataFrame, texts: DataFrame) -> DataFrame:
                 held[places[k]] = False
                 near = np.concatenate([near, doubtful[shared / (sizes[doubtful] + sizes[k] - shared) >= SIMILARITY]])
             if len(near):
-                found += [(int(roots[k]), int(r)) for r in np.unique(roots[near])]
+                _, first = np.unique(joined[near], return_index=True)  # one link joins all of a component
+                found += [(int(roots[k]), int(r)) for r in roots[near[first]]]
                 joined[np.isin(joined, joined[near])] = joined[k]
         a, b = zip(*found, strict=True) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
@@ -249,8 +250,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = stored(found.where("doc_id IS NOT NULL").groupBy("content").agg(*firsts), "texts")
     keyed = nodes.select("node", "weight", F.explode("bands").alias("key"))
     pairs = stored(agreement(_both(_star_pairs(keyed), nodes, "signature")), "pairs")
-    apart = _open_groups(keyed, components(pairs.select("a", "b")))
-    families = components(pairs.select("a", "b").union(_links_within(apart, nodes.select("node", "signature"))))
+    stars = components(pairs.select("a", "b"))
+    apart = _open_groups(keyed, stars)
+    families = components(_links_within(apart, nodes.select("node", "signature")).union(stars))
 
     sure = F.col("agreed") >= SURE
     doubtful = pairs.where(~sure).groupBy("a").agg(F.max_by("b", F.struct("agreed", "b")).alias("b"))

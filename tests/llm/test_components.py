@@ -6,6 +6,7 @@ import random
 
 import pyarrow as pa
 
+from ccrlens.llm import components as module
 from ccrlens.llm.components import components
 
 
@@ -26,3 +27,18 @@ def test_links_that_change_with_every_reading(spark):
 
     links = spark.range(12).mapInArrow(draw, "a long, b long")
     assert {r.root for r in components(links).collect()} == {0}
+
+
+def test_links_between_close_nodes_are_left_out_of_later_steps(spark, monkeypatch):
+    left = []
+
+    def counted(df, label, stored=module.stored):
+        found = stored(df, label)
+        left.extend([found.count()] if label == "links" else [])
+        return found
+
+    monkeypatch.setattr(module, "stored", counted)
+    close = [(a, b) for group in (0, 100) for a in range(group, group + 20) for b in range(group, group + 20)]
+    found = components(spark.createDataFrame([*close, (19, 119), (119, 300)], "a long, b long"))
+    assert {r.node: r.root for r in found.collect()} == dict.fromkeys([*range(20), *range(100, 120), 300], 0)
+    assert left == [2 * 190 + 2, 3]

@@ -83,3 +83,20 @@ def test_chains_of_links_are_one_class(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, 103), (103, 101), (7, 7)]
     found = near_dedup.components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {r.node: r.root for r in found} == {**dict.fromkeys(range(41), 0), 100: 100, 101: 100, 103: 100}
+
+
+def test_links_within_a_group_join_each_component_once(spark):
+    """Thirty signatures that agree with ten middle ones, but not with each other."""
+    pick = np.random.default_rng(6)
+    middle = pick.integers(0, 128, near_dedup.COORDINATES, np.uint8)
+    rows = []
+    for node in range(40):
+        own = middle.copy()
+        if node < 30:
+            own[pick.permutation(len(own))[:64]] = 128 + node
+        rows.append((node, bytearray(own.tobytes())))
+    texts = spark.createDataFrame(rows, "node long, signature binary")
+    groups = spark.createDataFrame([(1, 0, 0, node, node) for node in range(40)], "key long, low long, high long, node long, root long")
+    links = near_dedup._links_within(groups, texts).collect()
+    assert len(links) == 39
+    assert {r.root for r in near_dedup.components(spark.createDataFrame(links)).collect()} == {0}
