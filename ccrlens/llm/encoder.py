@@ -31,9 +31,7 @@ class PieceEncoder:
     ``plain`` reads the strings of special tokens inside a text as ordinary text.
     """
 
-    kept_pieces = KEPT_PIECES
-
-    def __init__(self, path: str, keep_ids: bool, plain: bool = False) -> None:
+    def __init__(self, path: str, keep_ids: bool, plain: bool = False, kept_pieces: int = KEPT_PIECES) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
         from tokenizers import Tokenizer
 
@@ -41,7 +39,7 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = plain
-        self.keep_ids = keep_ids
+        self.keep_ids, self.kept_pieces = keep_ids, kept_pieces
         # How the vocabulary writes the space before a word, and whether it knows small letters only.
         self.space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
         self.fold = self.tokenizer.normalizer is not None and self.tokenizer.normalizer.normalize_str("A") == "a"
@@ -132,6 +130,6 @@ def _room(values: np.ndarray, size: int) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str, keep_ids: bool = False, plain: bool = False) -> PieceEncoder:
+def encoder(path: str, keep_ids: bool = False, plain: bool = False, kept_pieces: int = KEPT_PIECES) -> PieceEncoder:
     """The worker's encoder for a vocabulary file, kept between tasks."""
-    return PieceEncoder(path, keep_ids, plain)
+    return PieceEncoder(path, keep_ids, plain, kept_pieces)

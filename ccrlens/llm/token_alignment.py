@@ -26,6 +26,8 @@ from .tables import sql_type, stored, table, vocabulary
 
 #: Bytes of text aligned at once.
 TEXT_BYTES = 1 << 20
+#: Pieces whose ids a worker keeps for each vocabulary. The words that repeat are among them soon after every start over.
+KEPT_PIECES = 300_000
 #: Tokens in the shortest stretch that is compared as a whole.
 FIRST_JUMP = 8
 #: Id pairs, the most frequent ones, whose counts every task gets; the others are joined.
@@ -88,13 +90,18 @@ class Vocabulary:
         return np.array([np.array_equal(x, y) for x, y in own])
 
 
+def byte_encoder(path: str) -> PieceEncoder:
+    """The worker's encoder for a ``tokenizers`` file, which reads special strings as ordinary text."""
+    return encoder(path, keep_ids=True, plain=True, kept_pieces=KEPT_PIECES)
+
+
 @lru_cache(maxsize=1)
 def byte_vocabulary(path: str) -> Vocabulary:
     """The byte-level vocabulary of a ``tokenizers`` file, whose tokens write each byte as one visible character."""
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [k for k in range(256) if k not in visible]
     code = {chr(k): k for k in visible} | {chr(256 + k): byte for k, byte in enumerate(hidden)}
-    entries = encoder(path, keep_ids=True, plain=True).tokenizer.get_vocab()
+    entries = byte_encoder(path).tokenizer.get_vocab()
     tokens = [b""] * (max(entries.values()) + 1)
     for entry, k in entries.items():
         tokens[k] = bytes(code[c] for c in entry) if all(c in code for c in entry) else entry.encode()
@@ -108,7 +115,7 @@ class WordEncoder(PieceEncoder):
     go on over such a space. The model itself puts one space before what it reads.
     """
 
-    kept_pieces = 600_000
+    kept_pieces = KEPT_PIECES
 
     def __init__(self, path: str) -> None:
         from sentencepiece import SentencePieceProcessor
@@ -193,7 +200,7 @@ def aligned_documents(docs: DataFrame, byte_path: str, piece_path: str) -> DataF
             for part in slices(batch, 2, TEXT_BYTES):
                 texts = pc.binary_join_element_wise(" ", part.column(2).fill_null(""), "")
                 data, offsets = flat(texts)
-                (a, counts_a), (b, counts_b) = encoder(byte_path, keep_ids=True, plain=True).encode(texts), words.encode(texts)
+                (a, counts_a), (b, counts_b) = byte_encoder(byte_path).encode(texts), words.encode(texts)
                 known = (np.diff(offsets) > 1) & of_a.same(a, counts_a, data, offsets) & of_b.same(b, counts_b, data, offsets)
                 a, b = (x.astype(np.int64)[np.repeat(known, counts)] for x, counts in ((a, counts_a), (b, counts_b)))
                 found = Alignment(a, b, counts_a[known], counts_b[known], of_a, of_b)

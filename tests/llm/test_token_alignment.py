@@ -6,6 +6,7 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ccrlens.llm import token_alignment
@@ -87,3 +88,15 @@ def test_alignment_equals_all_pairs_of_tokens(spark, monkeypatch, common):
     if not common:
         nothing = align_tokens(docs.limit(0), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
         assert nothing.count() == 0
+
+
+def test_workers_keep_a_bounded_number_of_pieces():
+    """Texts of ever new words, more than an encoder may keep; the first text is encoded alike at the end."""
+    folder = os.environ["TOKENIZER_DIR"]
+    encoders = token_alignment.byte_encoder(os.path.join(folder, "byte_bpe_50k.json")), token_alignment.word_encoder(os.path.join(folder, "piece_bpe_32k.model"))
+    for encoder in encoders:
+        texts = [pa.array(["".join(f" {k:x}" for k in range(start, start + 50_000))]) for start in range(0, 350_000, 50_000)]
+        first = encoder.encode(texts[0])[0]
+        most = max(len(encoder.known) for text in texts if encoder.encode(text))
+        assert most <= 300_000
+        assert np.array_equal(encoder.encode(texts[0])[0], first)
