@@ -8,15 +8,17 @@ even: 29.125 * sqrt(24^2 + 1024) / 2330 = 0.5 on Friday and
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
 
 from ccrlens.plans import capital
+from ccrlens.plans.context import OTC, ReportContext
 from ccrlens.sources.snapshots import EXPOSURE_SCHEMA
 from tests.bags import assert_same_bag
 
-FRIDAY, MONDAY, TUESDAY = (dt.datetime(2021, 9, day, tzinfo=dt.timezone.utc) for day in (24, 27, 28))
+FRIDAY, SUNDAY, MONDAY, TUESDAY = (dt.datetime(2021, 9, day, tzinfo=dt.timezone.utc) for day in (24, 26, 27, 28))
 MEASURES = ("ead", "rwa", "cva_rwa", "cva_a", "cva_b")
 ROWS = [
     (FRIDAY, "ALPHA", "IR", "1000", "500", "1000", "10", "0.0000004"),
@@ -55,14 +57,14 @@ def exposure(day, counterparty, asset_class, *measures):
 def written(spark, scratch_dir):
     """Writes exposure rows and the settings of one deployment, and returns their folder."""
 
-    def write(rows):
+    def write(rows, *more_windows):
         spark.createDataFrame([tuple(r[c] for c in EXPOSURE_SCHEMA.names) for r in rows], EXPOSURE_SCHEMA).write.parquet(f"{scratch_dir}/ccr_exposures.parquet")
         rules = [(scope, "BANK", "PRE", [f"{scope}_1"], 0, ["CCP"], 12.5, 2.33, 1e9, 0.08) for scope in ("OTC", "CDS")]
         schema = "scope string, entity string, risk_type string, book_groups array<string>, net_level int, excluded_counterparties array<string>, "
         schema += "rwa_multiplier double, quantile double, cva_b_scale double, capital_ratio double"
         spark.createDataFrame(rules, schema).write.parquet(f"{scratch_dir}/scope_rules.parquet")
         start, first = MONDAY.date(), dt.date(2021, 9, 1)
-        windows = [("standard", start, FRIDAY.date(), first), ("late_prior", start, dt.date(2021, 9, 30), first)]
+        windows = [("standard", start, FRIDAY.date(), first), ("late_prior", start, dt.date(2021, 9, 30), first), *more_windows]
         schema = "window_name string, start_date date, prior_start_date date, history_start_date date"
         spark.createDataFrame(windows, schema).write.parquet(f"{scratch_dir}/report_windows.parquet")
         return scratch_dir
@@ -86,6 +88,25 @@ def test_movement_with_and_without_options(spark, written):
     assert {(r.mark_to_market, r.collateral, r.pd, r.lgd) for r in summed.collect()} == {(200, 20, 2, 90)}
 
 
+def test_all_runs_equal_the_single_runs(spark, written, capsys):
+    """A Monday fed by a Friday and a Sunday, of which one run admits only the Sunday; more runs need no more joins."""
+    rows = [exposure(*r) for r in ROWS] + changed({"snapshot_date": SUNDAY}, on(FRIDAY, "ALPHA"))[:1]
+    rows += [exposure(TUESDAY, *r[1:]) for r in ROWS if r[0] == MONDAY]
+    first = FRIDAY.date()
+    folder = written(rows, ("sunday", MONDAY.date(), SUNDAY.date(), first), ("tuesday", TUESDAY.date(), None, first))
+    report = capital.otc_movement_all_windows(spark, folder)
+    report.explain()
+    assert len(re.findall(r"Join \[", capsys.readouterr().out)) == 4
+    found, ctx = report.collect(), ReportContext.open(spark, folder)
+    assert {r.window_name for r in found} == {"standard", "late_prior", "sunday", "tuesday"}
+    sizes = {}
+    for name in ctx.settings.windows:
+        own = capital.movement_report(ctx, OTC, ctx.window(name)).collect()
+        assert_same_bag([tuple(r)[1:] for r in found if r.window_name == name], own, name)
+        sizes[name] = len(own)
+    assert sizes["standard"] > sizes["sunday"] > sizes["late_prior"]
+
+
 def test_history(spark, written):
     found = capital.otc_capital_history(spark, written([exposure(*r) for r in ROWS])).collect()
     totals = {day.date(): sum(r.capital for r in found if r.business_date == day.date()) for day in (FRIDAY, MONDAY)}
