Change in traded exposure: move each day's sums only once

Symptom: exposure_change_explained shuffled 121 MB for 0.05 GB of input (the large input), most of it the same sums again and again.
Evidence: The sums per day were doubled, once for their own day and once for the next, and then shuffled (34 MB). The groups by source system, product and counterparty were shuffled for all seven choices of columns (69 MB), although the choice of all three was already summed.
Fix: The sums are dealt out by source system, product and counterparty before they are doubled, which happens in a join with a small table of days. The changes per combination are kept as they are, and only the wider groups are summed from them.
Effect: at 1 GB of input CPU 320 -> 291 s, shuffle 1.33 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 319 -> 201 MB; at 6 GB of input CPU 1025 -> 896 s, shuffle 8.28 -> 5.42 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 604 -> 738 MB; with hot keys, at 1 GB of input CPU 303 -> 270 s, shuffle 1.21 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 319 -> 201 MB.

@@ -19,18 +19,21 @@ def day_changes(trades: DataFrame) -> DataFrame:
     """Change in summed mark to market since the latest earlier date, per date and combination of all attributes.
 
     Each date's sums count for it and, with the opposite sign, for the next
-    date. So groups that appear or vanish need no outer join.
+    date. So groups that appear or vanish need no outer join. The sums are dealt
+    out by their attributes, whatever the date, before they count twice. That
+    moves each of them once, and no partition holds much more than the others,
+    as a combination has one sum per date.
     """
     ensure_checkpoint_dir(trades.sparkSession)
     amount = F.sum(F.coalesce("mark_to_market", F.lit(0))).alias("amount")
-    sums = trades.groupBy("business_date", *ATTRIBUTES).agg(amount).checkpoint()
-    order = Window.orderBy("business_date")  # one row per calendar day
-    days = sums.select("business_date").distinct()
-    days = days.select("business_date", F.lag("business_date").over(order).alias("earlier"), F.lead("business_date").over(order).alias("later"))
-    dated = sums.join(F.broadcast(days), "business_date")
-    now = dated.where("earlier IS NOT NULL").select("business_date", F.col("earlier").alias("prev_business_date"), *ATTRIBUTES, "amount")
-    before = dated.where("later IS NOT NULL").select("later", "business_date", *ATTRIBUTES, -F.col("amount"))
-    return now.union(before).groupBy("business_date", "prev_business_date", *ATTRIBUTES).agg(F.sum("amount").alias("change"))
+    sums = trades.groupBy(F.col("business_date").alias("summed_date"), *ATTRIBUTES).agg(amount).checkpoint()
+    days = sums.select(F.col("summed_date").alias("business_date")).distinct()
+    earlier = F.lag("business_date").over(Window.orderBy("business_date"))  # one row per calendar day
+    days = days.select("business_date", earlier.alias("prev_business_date")).where("prev_business_date IS NOT NULL")
+    uses = days.select("*", F.col("business_date").alias("summed_date")).union(days.select("*", "prev_business_date"))
+    dated = sums.repartition(*ATTRIBUTES).join(F.broadcast(uses), "summed_date")
+    signed = F.when(F.col("summed_date") == F.col("business_date"), F.col("amount")).otherwise(-F.col("amount"))
+    return dated.groupBy("business_date", "prev_business_date", *ATTRIBUTES).agg(F.sum(signed).alias("change"))
 
 
 def explained(changes: DataFrame) -> DataFrame:
@@ -38,15 +41,19 @@ def explained(changes: DataFrame) -> DataFrame:
 
     A group fixes one attribute or more. Its share is measured against all groups
     that fix the same ones. It is left out if a large group within it has over
-    half of its change. A null attribute is a value like any other.
+    half of its change. A null attribute is a value like any other. ``changes``
+    has one row per date and combination of all attributes, so these rows are
+    the groups that fix all of them, and only the wider groups are summed.
     """
     ensure_checkpoint_dir(changes.sparkSession)
     free = F.grouping_id().cast("int").alias("free")  # a bit for each attribute that is not fixed, the first one's highest
     keys = ["business_date", "prev_business_date"]
+    changes = changes.checkpoint()
     sets = changes.select(*ATTRIBUTES, F.struct(*keys).alias("day"), "change")
-    groups = sets.groupingSets([[*fixed, "day"] for fixed in _combinations()], *ATTRIBUTES, "day").agg(free, F.sum("change").alias("change"))
+    wider = sets.groupingSets([[*fixed, "day"] for fixed in _combinations()], *ATTRIBUTES, "day").agg(free, F.sum("change").alias("change"))
     # The day is in every set and last in order, so its bit is always 0.
-    groups = groups.select("day.*", (F.col("free") / 2).cast("int").alias("free"), *ATTRIBUTES, "change").checkpoint()
+    wider = wider.select("day.*", (F.col("free") / 2).cast("int").alias("free"), *ATTRIBUTES, "change").checkpoint()
+    groups = changes.select(*keys, F.lit(0).alias("free"), *ATTRIBUTES, "change").union(wider)
     totals = groups.groupBy("business_date", "free").agg(F.sum(F.abs("change")).alias("moved")).where("moved > 0")
     size = F.abs("change")
     large = groups.join(F.broadcast(totals), ["business_date", "free"]).where(size * LARGE >= F.col("moved"))  # seven totals per calendar day
@@ -68,8 +75,8 @@ def explained(changes: DataFrame) -> DataFrame:
 
 
 def _combinations() -> list[list[str]]:
-    """All choices of one attribute or more."""
-    return [[a for k, a in enumerate(ATTRIBUTES) if chosen >> k & 1] for chosen in range(1, 1 << len(ATTRIBUTES))]
+    """All choices of one attribute or more, except all attributes."""
+    return [[a for k, a in enumerate(ATTRIBUTES) if chosen >> k & 1] for chosen in range(1, (1 << len(ATTRIBUTES)) - 1)]
 
 
 def exposure_change_explained(spark: SparkSession, folder: str) -> DataFrame:

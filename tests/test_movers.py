@@ -9,6 +9,8 @@ from itertools import combinations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from ccrlens.plans import capital, movers
 from tests.bags import assert_same_bag, data_dir
 
@@ -65,3 +67,21 @@ def test_a_lost_feed_comes_first(spark):
     assert (top.fixes, top.source_system, top["product"], top.change) == ("source_system,product", "A", "SWAP", -2190.0)
     assert sum(r.change for r in changes.collect()) == -2190 + 400
     assert movers.explained(movers.day_changes(table.limit(0))).count() == 0
+
+
+def test_changes_of_a_combination_stay_in_one_partition(spark):
+    """Made-up trades with nulls in every attribute and repeated rows; counterparties trade on some days only."""
+    days = [dt.date(2021, 9, d) for d in (6, 7, 9)]
+    names = [None, "", *[f"C{k}" for k in range(30)]]
+    trades = [(day, s, p, c, Decimal(k * 7 % 50 + n)) for n, day in enumerate(days) for s in ("A", None) for p in ("SWAP", None) for k, c in enumerate(names) if (k + n) % 4]
+    trades += trades[::5] + [(days[1], "A", "SWAP", "C1", Decimal(9000)), (days[2], None, None, None, None)]
+    table = spark.createDataFrame(trades, "business_date date, source_system string, product string, counterparty string, mark_to_market decimal(20,4)")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        changes = movers.day_changes(table)
+        places = changes.select(*movers.ATTRIBUTES, F.spark_partition_id().alias("place")).distinct().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len({r.place for r in places}) > 1
+    assert len(places) == len({t[1:4] for t in trades})
+    assert_same_bag(movers.explained(changes).collect(), plain_explanation(trades))
