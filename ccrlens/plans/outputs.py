@@ -297,14 +297,20 @@ def output_path(out_folder: str, name: str) -> str:
     return f"{out_folder.rstrip('/')}/{name}"
 
 
+def input_files(ctx: ReportContext) -> DataFrame:
+    """Path, size and time of change of each file of both snapshot tables, taken from the file's first row only."""
+    first = F.col("_metadata.row_index") == 0
+    details = [F.col(f"_metadata.{c}").cast("string").alias(c) for c in ("file_path", "file_size", "file_modification_time")]
+    return ctx.exposures_raw().where(first).select(*details).union(ctx.trades_raw().where(first).select(*details))
+
+
 def input_mark(ctx: ReportContext, window_name: str) -> str:
     """A mark of all that a run's outputs depend on: report window, scopes, and the files of both snapshot tables.
 
     A file counts with its path, size and time of change, which the readers know
-    without reading a row.
+    without reading a column.
     """
-    details = [F.col(f"_metadata.{c}").cast("string").alias(c) for c in ("file_path", "file_size", "file_modification_time")]
-    files = ctx.exposures_raw().select(*details).union(ctx.trades_raw().select(*details)).distinct()
+    files = input_files(ctx).distinct()
     both = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns)), F.sum(F.hash(*files.columns))).first()
     scopes = sorted((name, repr(ctx.scope(name))) for name in (OTC, CDS))
     return hashlib.sha256(repr((ctx.window(window_name), scopes, tuple(both))).encode()).hexdigest()

@@ -6,6 +6,8 @@ repeated keys, where a sink that drops, repairs or doubles rows shows up.
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
 import pytest
 
 from ccrlens.plans import capital, extracts, outputs, selection
@@ -130,6 +132,14 @@ def test_rerun_skips_finished_outputs(spark, odd):
     assert again["mtm"] == first["mtm"]
 
 
+def test_input_files_are_listed_once_each(spark, odd):
+    ctx = ReportContext.open(spark, odd)
+    files = outputs.input_files(ctx).collect()
+    paths = [urlparse(p).path for p in [*ctx.exposures_raw().inputFiles(), *ctx.trades_raw().inputFiles()]]
+    assert sorted(urlparse(f.file_path).path for f in files) == sorted(paths)
+    assert all(int(f.file_size) > 0 and f.file_modification_time for f in files)
+
+
 def test_rerun_with_another_window_replaces_every_output(spark, odd):
     out = run_folder(spark, "daily-window-test")
     outputs.run_daily(spark, odd, out)
